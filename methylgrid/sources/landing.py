@@ -36,8 +36,15 @@ CALL_COLUMNS = [
 # Minimum number of tab-separated fields of a call line (bedMethyl layout).
 MIN_FIELDS = 11
 
-_UNSIGNED = r"^[0-9]+$"
-_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+# A valid call line, as one pattern: at least 11 tab-separated fields; fields
+# 2, 3 and 10 non-negative integers (up to 18 digits after leading zeros) and
+# field 11 empty or a non-negative decimal, each allowed surrounding white space.
+_WS = r"[ \r\n\f\x0B]*"
+_INT = _WS + r"0*[0-9]{1,18}" + _WS
+_DEC = _WS + r"([0-9]+(\.[0-9]+)?)?" + _WS
+VALID_LINE = (
+    r"(?s)^[^\t]*\t" + _INT + r"\t" + _INT + r"(\t[^\t]*){6}\t" + _INT + r"\t" + _DEC + r"(\t.*)?$"
+)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -109,37 +116,33 @@ def _field(fields: Column, i: int) -> Column:
 def with_fields(lines: DataFrame) -> DataFrame:
     """Split each line on tabs and derive the typed fields and the reject reason.
 
-    Adds ``raw_chr, chr, start, end, strand, coverage, percent, n_fields`` and
-    ``reason`` (null for a valid line, else ``too_few_fields`` or
-    ``bad_number``).
+    Adds ``n_fields, reason, raw_chr, chr, start, end, strand, coverage,
+    percent``; ``reason`` is null for a valid line, else ``too_few_fields``
+    or ``bad_number``.  Validity is one pattern match and each line is split
+    once, so the expressions stay small enough for generated code.
     """
-    fields = F.split(F.col("line"), "\t", -1)
-    d = lines.withColumn("_f", fields).withColumn("n_fields", F.size("_f"))
-    f2, f3, f10, f11 = (_field(F.col("_f"), i) for i in (2, 3, 10, 11))
-    numbers_ok = (
-        f2.rlike(_UNSIGNED)
-        & f3.rlike(_UNSIGNED)
-        & f10.rlike(_UNSIGNED)
-        & f2.try_cast("long").isNotNull()
-        & f3.try_cast("long").isNotNull()
-        & f10.try_cast("long").isNotNull()
-        & ((f11 == "") | f11.rlike(_DECIMAL))
+    ok = lines.select(*lines.columns, F.col("line").rlike(VALID_LINE).alias("_ok"), F.split("line", "\t", -1).alias("_f"))
+    fields = ok.select(
+        *lines.columns,
+        "_ok",
+        F.size("_f").alias("n_fields"),
+        *[_field(F.col("_f"), i).alias(f"_f{i}") for i in (1, 2, 3, 6, 10, 11)],
     )
-    enough = F.col("n_fields") >= MIN_FIELDS
-    reason = F.when(~enough, "too_few_fields").when(~numbers_ok, "bad_number")
-    raw_chr = _field(F.col("_f"), 1)
-    valid = enough & numbers_ok
-    return d.select(
+    valid = F.col("_ok")
+    return fields.select(
         *lines.columns,
         "n_fields",
-        reason.alias("reason"),
-        raw_chr.alias("raw_chr"),
-        normalise_chromosome(raw_chr).alias("chr"),
-        F.when(valid, f2.try_cast("long")).alias("start"),
-        F.when(valid, f3.try_cast("long")).alias("end"),
-        _field(F.col("_f"), 6).alias("strand"),
-        F.when(valid, f10.try_cast("long")).alias("coverage"),
-        F.when(valid & (f11 != ""), f11.try_cast("double")).alias("percent"),
+        F.when(valid, F.lit(None).cast("string"))
+        .when(F.col("n_fields") < MIN_FIELDS, "too_few_fields")
+        .otherwise("bad_number")
+        .alias("reason"),
+        F.col("_f1").alias("raw_chr"),
+        normalise_chromosome(F.col("_f1")).alias("chr"),
+        F.when(valid, F.col("_f2").cast("long")).alias("start"),
+        F.when(valid, F.col("_f3").cast("long")).alias("end"),
+        F.col("_f6").alias("strand"),
+        F.when(valid, F.col("_f10").cast("long")).alias("coverage"),
+        F.when(valid & (F.col("_f11") != ""), F.col("_f11").cast("double")).alias("percent"),
     )
 
 
