@@ -19,6 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from methylgrid.config import materialize
 from methylgrid.functions.joins import small_side
 
 
@@ -63,8 +64,8 @@ def nearest_rank_quantile(
     Returns columns ``*group_cols, n, value``.
     """
     group_cols = list(group_cols)
-    values = df.select(*[F.col(c) for c in group_cols], F.col(value_col).alias("_v")).where(
-        F.col("_v").isNotNull()
+    values = materialize(
+        df.select(*[F.col(c) for c in group_cols], F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
     )
     counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
     target = small_side(counts.withColumn("_k", rank_index("n", q)))

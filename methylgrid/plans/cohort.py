@@ -168,4 +168,4 @@ class Cohort:
     @cached_property
     def leave_one_out(self) -> DataFrame:
         """Every known grid site interpolated from its nearest other known sites."""
-        return grid.leave_one_out(self.observed, self.indexed_grid)
+        return config.materialize(grid.leave_one_out(self.observed, self.indexed_grid))

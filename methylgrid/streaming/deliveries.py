@@ -58,11 +58,21 @@ def state_folder(spark: SparkSession, job: str, source: str) -> str:
 
 
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed lines as a stream (Parquet files appearing under ``path``)."""
+    """Landed lines as a stream of Parquet files.
+
+    ``path`` is a folder that receives files, or a single file, which is then
+    watched as the only matching name in its folder.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isFile():
+        reader = reader.option("pathGlobFilter", hpath.getName())
+        path = hpath.getParent().toString()
     return reader.parquet(path).select(*landing.LINE_COLUMNS)
 
 
