@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from methylgrid import config
 from methylgrid.functions.joins import join_small
-from methylgrid.operators import grid, interpolate
+from methylgrid.operators import grid, interpolate, similarity
 from methylgrid.plans.cohort import Cohort
 from methylgrid.sources import sinks
 
@@ -280,3 +280,11 @@ def cohort_site_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = sorted(r.sample_id for r in run.samples.collect())
     res = run.fast_result()
     return res.groupBy("chr", "start").pivot("sample_id", names).agg(F.first("avg"))
+
+
+def sample_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise correlation of samples over sites both observed, to catch swapped samples."""
+    run = Cohort.from_tables(spark, tables_dir)
+    known = grid.observed_on_grid(run.observed, run.indexed_grid).where(F.col("avg").isNotNull())
+    names = [r.sample_id for r in run.samples.collect()]
+    return similarity.sample_correlation(known, names)
