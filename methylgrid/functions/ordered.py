@@ -3,7 +3,8 @@
 ``lag``/``lead`` over ``Window.partitionBy(sample)`` would send a whole sample,
 which may be a third of all rows, to one task.  Rows are instead cut into
 buckets of the integer order key; ``lag``/``lead`` run inside a bucket, and the
-first and last row of every non-empty bucket form a small summary table.  A
+first and last row of every non-empty bucket (the rows without a previous or
+next row inside it) form a small summary table.  A
 window over that summary (one row per bucket) yields, for every bucket, the
 last row of the nearest earlier bucket and the first row of the nearest later
 one, which are joined back as the carry-in for each bucket's edge rows.  The
@@ -41,9 +42,11 @@ def with_previous_next(
     w = Window.partitionBy(*partition_cols, "_bkt").orderBy(order_col)
     d = d.withColumn("_prev", F.lag("_rec").over(w)).withColumn("_next", F.lead("_rec").over(w))
 
-    edges = d.groupBy(*partition_cols, "_bkt").agg(
-        F.min("_rec").alias("_first"), F.max("_rec").alias("_last")
-    )
+    # A bucket's first row has no previous row inside it, its last no next one.
+    keys = [*partition_cols, "_bkt"]
+    firsts = d.where(F.col("_prev").isNull()).select(*keys, F.col("_rec").alias("_first"))
+    lasts = d.where(F.col("_next").isNull()).select(*keys, F.col("_rec").alias("_last"))
+    edges = firsts.join(lasts, keys)
     ws = Window.partitionBy(*partition_cols).orderBy("_bkt")
     carry = edges.select(
         *partition_cols,

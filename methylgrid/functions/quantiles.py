@@ -19,7 +19,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from methylgrid.config import materialize
 from methylgrid.functions.joins import small_side
 
 
@@ -61,11 +60,12 @@ def nearest_rank_quantile(
 
     ``kind`` is ``"long"`` for non-negative integers or ``"double"`` for
     non-negative doubles.  Groups without a non-null value get no row.
-    Returns columns ``*group_cols, n, value``.
+    Returns columns ``*group_cols, n, value``.  Every level rereads ``df``,
+    so pass a materialised table.
     """
     group_cols = list(group_cols)
-    values = materialize(
-        df.select(*[F.col(c) for c in group_cols], F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    values = df.select(*[F.col(c) for c in group_cols], F.col(value_col).alias("_v")).where(
+        F.col("_v").isNotNull()
     )
     counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
     target = small_side(counts.withColumn("_k", rank_index("n", q)))

@@ -75,10 +75,14 @@ def current_lines(lines: DataFrame) -> DataFrame:
 
 
 def current_call_lines(lines: DataFrame, folder: str = CALL_FOLDER) -> DataFrame:
-    """Current deliveries of call files, with ``sample_id``."""
-    return current_lines(call_file_lines(lines, folder)).withColumn(
-        "sample_id", sample_from_path("file_path")
-    )
+    """Current deliveries of call files, with ``sample_id``.
+
+    The sample name is derived once per file on the small table of latest
+    deliveries and joined on, not parsed from every line's path.
+    """
+    calls = call_file_lines(lines, folder)
+    latest = latest_deliveries(calls).withColumn("sample_id", sample_from_path("file_path"))
+    return join_small(calls, latest, ["file_path", "arrived_at"])
 
 
 def select_call_files(
@@ -110,7 +114,7 @@ def select_call_files(
 
 def _field(fields: Column, i: int) -> Column:
     """1-based field ``i`` of a split line, trimmed; null when absent."""
-    return trim_field(F.element_at(fields, i))
+    return trim_field(F.try_element_at(fields, F.lit(i)))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ def test_result_files_round_trip(spark, small_tables, scratch_dir):
     with open(os.path.join(out, sinks.result_file_name(samples[0])), "w") as fh:
         fh.write("stale\n")
     sinks.write_sample_files(result, out, samples + ["no-rows"])
-    assert sorted(os.listdir(out)) == sorted(sinks.result_file_name(s) for s in samples + ["no-rows"])
+    # Hidden names are the local file system's checksum files.
+    visible = sorted(n for n in os.listdir(out) if not n.startswith("."))
+    assert visible == sorted(sinks.result_file_name(s) for s in samples + ["no-rows"])
     with open(os.path.join(out, sinks.result_file_name("no-rows"))) as fh:
         assert fh.read() == "chr\tstart\tend\tstrand\tsample\tavg\n"
     for s in samples:
