@@ -126,6 +126,12 @@ def missing_ranges(
     return after.unionByName(before).unionByName(empty).where(F.col("hi") >= F.col("lo"))
 
 
+def linked_observations(observed: DataFrame, indexed_grid: DataFrame) -> DataFrame:
+    """Known observations on the grid with ``prev``/``next``, checkpointed for reuse."""
+    known = observed_on_grid(observed, indexed_grid).where(F.col("avg").isNotNull())
+    return materialize(link_observations(known))
+
+
 def nearest_neighbours(
     observed: DataFrame,
     indexed_grid: DataFrame,
@@ -133,6 +139,7 @@ def nearest_neighbours(
     n_sites: int,
     max_distance: int = 0,
     nullable_avg: bool = False,
+    linked: DataFrame | None = None,
 ) -> DataFrame:
     """Every grid row of every sample with its nearest observations on both sides.
 
@@ -144,8 +151,8 @@ def nearest_neighbours(
     an observation with a null ``avg`` is a missing row that keeps its strand.
     """
     on_grid = observed_on_grid(observed, indexed_grid)
-    known = on_grid.where(F.col("avg").isNotNull())
-    linked = materialize(link_observations(known))
+    if linked is None:
+        linked = linked_observations(observed, indexed_grid)
 
     observed_rows = linked.select(
         "sample_id",
@@ -193,15 +200,15 @@ def align_to_catalogue(neighbours: DataFrame) -> DataFrame:
     return neighbours.select("sample_id", "chr", "start", "end", "strand", "avg")
 
 
-def leave_one_out(observed: DataFrame, indexed_grid: DataFrame) -> DataFrame:
+def leave_one_out(observed: DataFrame, indexed_grid: DataFrame, linked: DataFrame | None = None) -> DataFrame:
     """Interpolate every known grid site from its nearest other known sites.
 
     Columns ``sample_id, chr, start, avg, b_dist, f_dist, b_meth, f_meth,
     fast_res, error``; a missing neighbour (chromosome ends) leaves the
     dependent columns null.
     """
-    known = observed_on_grid(observed, indexed_grid).where(F.col("avg").isNotNull())
-    linked = link_observations(known)
+    if linked is None:
+        linked = linked_observations(observed, indexed_grid)
     has_b = _same_chr("prev", F.col("chr"))
     has_f = _same_chr("next", F.col("chr"))
     d = linked.select(
@@ -232,6 +239,7 @@ def missing_runs(
     samples: DataFrame,
     n_sites: int,
     min_sites: int = 5,
+    linked: DataFrame | None = None,
 ) -> DataFrame:
     """Maximal stretches of consecutive grid sites a sample left unobserved, per chromosome.
 
@@ -239,8 +247,9 @@ def missing_runs(
     chromosome boundaries.  Returns ``sample_id, chr, first_start,
     last_start, n_sites, span`` for stretches of at least ``min_sites``.
     """
-    known = observed_on_grid(observed, indexed_grid).where(F.col("avg").isNotNull())
-    ranges = missing_ranges(link_observations(known), samples, n_sites, 0)
+    if linked is None:
+        linked = linked_observations(observed, indexed_grid)
+    ranges = missing_ranges(linked, samples, n_sites, 0)
     sites = _explode_ranges(ranges.select("sample_id", "lo", "hi", F.col("lo").alias("_run"))).join(
         indexed_grid, "site_idx"
     )

@@ -14,6 +14,7 @@ travel together in one long table keyed by ``sample_id``.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -44,6 +45,16 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Runs over the same tables and settings in one Spark application share their
+# checkpointed intermediate tables.
+_SHARED: dict[tuple, "Cohort"] = {}
+
+
+def forget_shared_runs() -> None:
+    """Drop the shared runs, so the next job recomputes everything from its inputs."""
+    _SHARED.clear()
+
+
 class Cohort:
     """Inputs and settings of one run, with its intermediate tables built on demand."""
 
@@ -60,17 +71,27 @@ class Cohort:
         self.catalogue = catalogue
         self.blacklist = blacklist
         self.settings = settings
+        self.derived: dict = {}
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **settings) -> "Cohort":
-        """Read ``bed_lines``, ``cpg_catalogue`` and (if used) ``site_blacklist``."""
+        """Read ``bed_lines``, ``cpg_catalogue`` and (if used) ``site_blacklist``.
+
+        Calls with the same tables folder and settings in one application get
+        the same run, and so reuse its intermediate tables.
+        """
         s = Settings(**settings)
+        key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), s)
+        if key in _SHARED:
+            return _SHARED[key]
         lines = landing.read_lines(spark, table_path(tables_dir, "bed_lines"))
         catalogue = cat.read_catalogue(spark, table_path(tables_dir, "cpg_catalogue"))
         blacklist = (
             cat.read_blacklist(spark, table_path(tables_dir, "site_blacklist")) if s.use_blacklist else None
         )
-        return cls(spark, lines, catalogue, blacklist, s)
+        run = cls(spark, lines, catalogue, blacklist, s)
+        _SHARED[key] = run
+        return run
 
     def with_settings(self, **changes) -> "Cohort":
         """The same inputs under other settings."""
@@ -140,6 +161,11 @@ class Cohort:
         """Number of grid sites."""
         return self.indexed_grid.count()
 
+    @cached_property
+    def linked(self) -> DataFrame:
+        """Known grid observations with their previous and next known site."""
+        return grid.linked_observations(self.observed, self.indexed_grid)
+
     def neighbours(self, max_distance: int = 0, observed: DataFrame | None = None) -> DataFrame:
         """Grid rows with nearest observations; gated rows only when ``max_distance > 0``."""
         return grid.nearest_neighbours(
@@ -149,6 +175,7 @@ class Cohort:
             self.n_sites,
             max_distance,
             nullable_avg=not self.settings.collapse,
+            linked=self.linked if observed is None else None,
         )
 
     @cached_property
@@ -168,4 +195,4 @@ class Cohort:
     @cached_property
     def leave_one_out(self) -> DataFrame:
         """Every known grid site interpolated from its nearest other known sites."""
-        return config.materialize(grid.leave_one_out(self.observed, self.indexed_grid))
+        return config.materialize(grid.leave_one_out(self.observed, self.indexed_grid, self.linked))

@@ -65,7 +65,7 @@ def off_catalogue_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_runs(spark: SparkSession, tables_dir: str, min_sites: int = 5) -> DataFrame:
     """Stretches of at least ``min_sites`` consecutive grid sites a sample left unobserved."""
     run = Cohort.from_tables(spark, tables_dir)
-    return grid.missing_runs(run.observed, run.indexed_grid, run.samples, run.n_sites, min_sites)
+    return grid.missing_runs(run.observed, run.indexed_grid, run.samples, run.n_sites, min_sites, run.linked)
 
 
 def approx_distinct_observed_sites(spark: SparkSession, tables_dir: str) -> DataFrame:

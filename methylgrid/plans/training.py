@@ -30,8 +30,15 @@ class ModelInputs:
         return features.scoring_features(self.run.all_neighbours, self.profile)
 
 
+def model_inputs(run: Cohort) -> ModelInputs:
+    """The run's model inputs, built once per run."""
+    if "model_inputs" not in run.derived:
+        run.derived["model_inputs"] = ModelInputs(run)
+    return run.derived["model_inputs"]
+
+
 def _inputs(spark: SparkSession, tables_dir: str) -> ModelInputs:
-    return ModelInputs(Cohort.from_tables(spark, tables_dir))
+    return model_inputs(Cohort.from_tables(spark, tables_dir))
 
 
 def leave_one_out_error(spark: SparkSession, tables_dir: str) -> DataFrame:
