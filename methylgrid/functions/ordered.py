@@ -42,11 +42,14 @@ def with_previous_next(
     w = Window.partitionBy(*partition_cols, "_bkt").orderBy(order_col)
     d = d.withColumn("_prev", F.lag("_rec").over(w)).withColumn("_next", F.lead("_rec").over(w))
 
-    # A bucket's first row has no previous row inside it, its last no next one.
+    # A bucket's first row has no previous row inside it, its last no next one;
+    # only those (at most two per bucket) reach the summary aggregation.
     keys = [*partition_cols, "_bkt"]
-    firsts = d.where(F.col("_prev").isNull()).select(*keys, F.col("_rec").alias("_first"))
-    lasts = d.where(F.col("_next").isNull()).select(*keys, F.col("_rec").alias("_last"))
-    edges = firsts.join(lasts, keys)
+    edge_rows = d.where(F.col("_prev").isNull() | F.col("_next").isNull())
+    edges = edge_rows.groupBy(*keys).agg(
+        F.max(F.when(F.col("_prev").isNull(), F.col("_rec"))).alias("_first"),
+        F.max(F.when(F.col("_next").isNull(), F.col("_rec"))).alias("_last"),
+    )
     ws = Window.partitionBy(*partition_cols).orderBy("_bkt")
     carry = edges.select(
         *partition_cols,

@@ -19,7 +19,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from methylgrid.functions.joins import small_side
+from methylgrid.config import materialize
 
 
 def rank_index(n_col: str, q: float) -> Column:
@@ -68,7 +68,7 @@ def nearest_rank_quantile(
         F.col("_v").isNotNull()
     )
     counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    target = small_side(counts.withColumn("_k", rank_index("n", q)))
+    target = materialize(counts.withColumn("_k", rank_index("n", q)))
 
     levels = integer_levels(F.col("_v")) if kind == "long" else double_levels(F.col("_v"))
     chosen_keys: list[DataFrame] = []
@@ -87,7 +87,8 @@ def nearest_rank_quantile(
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         hist = hist.withColumn("_cum", running)
-        chosen = small_side(
+        # One row per group, checkpointed: the next level reads it twice.
+        chosen = materialize(
             hist.where((F.col("_cum") - F.col("_cnt") <= F.col("_k")) & (F.col("_k") < F.col("_cum")))
             .select(
                 *group_cols,
@@ -107,7 +108,8 @@ def nearest_rank_quantile(
     result = target.select(*group_cols, "n").join(
         last.select(*group_cols, F.col(f"_key{len(levels) - 1}").alias("value")), group_cols
     )
-    return result
+    # One row per group: checkpointed so later plans read it instead of rerunning the selection.
+    return materialize(result)
 
 
 def approx_quantiles(

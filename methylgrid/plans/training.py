@@ -20,7 +20,7 @@ class ModelInputs:
         self.max_distance = max_distance
         self.loo = run.leave_one_out
         self.limits = features.error_limit(self.loo)
-        self.training = features.training_sites(self.loo, self.limits, max_distance)
+        self.training = config.materialize(features.training_sites(self.loo, self.limits, max_distance))
         self.profile = features.correlation_profile(self.training)
 
     def training_features(self) -> DataFrame:
