@@ -587,3 +587,14 @@ MODEL_METHOD_PER_SAMPLE_SQL = with_ctes(
     "features",
     "samples",
 )
+
+_CTES["aligned_unmerged"] = r"""
+        select s.sample_id, g.chr, g.start, g."end", o.strand, o.avg
+        from samples s cross join grid g
+        left join observed_unmerged o on o.sample_id = s.sample_id and o.chr = g.chr and o.start = g.start"""
+_CTES["neighbours_unmerged"] = _NEIGHBOURS_OVER.format(source="aligned_unmerged")
+_DEPENDS.update(
+    {"aligned_unmerged": ["observed_unmerged", "grid", "samples"], "neighbours_unmerged": ["aligned_unmerged"]}
+)
+
+IMPUTE_COHORT_FAST_UNMERGED_SQL = with_ctes(_FAST_BODY.format(source="neighbours_unmerged"), "neighbours_unmerged")
