@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Different words whose ids a task remembers.
 MEMORY = 1 << 19
+# Texts held at once while they are encoded.
+BLOCK = 512
 # Added to a piece's rank, so that the most frequent pieces don't dwarf the rest.
 RANK_OFFSET = 100
 
@@ -147,36 +149,43 @@ class Codec:
         return joined[1:]
 
 
-def _content(spark, model_file: str):
+def _share(docs: DataFrame, model_file: str):
+    """The vocabulary file's content, for workers that can't open it."""
     with open(model_file, "rb") as file:
-        return spark.sparkContext.broadcast(file.read())
+        return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def _mapped(rows: DataFrame, model_file: str, method: str, name: str, kind: pa.DataType, ddl: str) -> DataFrame:
-    """Replace the last column by what a codec's method makes of it; null stays null."""
-    content = _content(rows.sparkSession, model_file)
-    names = [*rows.columns[:-1], name]
+def encode_and_verify(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Returns ``id_col, ids, exact``: the piece ids of every text, and whether they decode to it.
+
+    An empty text has no ids and a null text has null ids.  Characters outside
+    the vocabulary are spelled in bytes, so nothing is lost.
+    """
+    content = _share(docs, model_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        change = getattr(Codec(content.value), method)
+        codec = Codec(content.value)
         for batch in batches:
-            *kept, last = batch.columns
-            made = pa.array([None if value is None else change(value) for value in last.to_pylist()], kind)
-            yield pa.RecordBatch.from_arrays([*kept, made], names=names)
+            for start in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(start, BLOCK)
+                texts = part.column(1).to_pylist()
+                ids = [None if text is None else codec.encode(text) for text in texts]
+                exact = [text is None or codec.decode(found) == text for text, found in zip(texts, ids)]
+                arrays = [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(arrays, names=[id_col, "ids", "exact"])
 
-    schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in rows.columns[:-1]), f"`{name}` {ddl}"])
-    return rows.mapInArrow(run, schema)
+    source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+    return source.mapInArrow(run, f"`{id_col}` long, ids array<int>, exact boolean")
 
 
-def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Returns ``id_col, ids``: the piece ids of every text.
-
-    An empty text has no ids and a null text has null.  Characters outside
-    the vocabulary are spelled in bytes, so nothing is lost.
-    """
-    return _mapped(docs.select(id_col, F.col(text_col).cast("string")), model_file, "encode", "ids", pa.list_(pa.int32()), "array<int>")
+def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """Returns ``id_col, text``: the texts that were encoded; null ids give a null text."""
+    content = _share(encoded, model_file)
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(content.value)
+        for batch in batches:
+            texts = [None if ids is None else codec.decode(ids) for ids in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=[id_col, "text"])
 
-def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """Returns ``id_col, text``: the texts whose ids :func:`encode_pieces` made."""
-    return _mapped(encoded.select(id_col, ids_col), model_file, "decode", "text", pa.string(), "string")
+    return encoded.select(F.col(id_col).cast("long"), ids_col).mapInArrow(run, f"`{id_col}` long, text string")
