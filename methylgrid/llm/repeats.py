@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from methylgrid.config import materialize
-from methylgrid.llm.words import RangeHash, Words, sliding_min, split_words
+from methylgrid.llm.words import RangeHash, Words, mix, sliding_min, split_words
 
 # Words in the short runs that stand for the windows holding them.
 ANCHOR_WORDS = 6
 
-_RUNS = "doc_id long, start int, size int, anchor long, context long, periodic int"
-_WINDOWS = "doc_id long, start int, anchor long, window long"
+_RUNS = "doc_id long, start int, anchor long, context long, known int, size int, periodic int"
+_WINDOWS = "doc_id long, start int, anchor long, window long, known int"
+
+# Stands for a null id, which comes before all others.
+_NO_ID = -(1 << 63)
 
 
 def _anchors(words: Words, hashes: RangeHash, window: int) -> np.ndarray:
@@ -35,14 +38,26 @@ def _periodic(windows: np.ndarray, run_of: np.ndarray, runs: int) -> np.ndarray:
     return found
 
 
-def _record(columns: list, schema: str) -> pa.RecordBatch:
-    kinds = {"long": pa.int64(), "int": pa.int32()}
-    fields = [field.split() for field in schema.split(", ")]
+def _settle(parts: list[list[np.ndarray]], schema: str) -> pa.RecordBatch:
+    """Join a batch's columns and mark, as ``known``, content that came earlier in it.
+
+    ``parts`` holds doc_id, start, anchor, content and the columns after
+    ``known``.  A known row needs no comparison with others any more, so its
+    anchor is replaced by a number of its own: a passage in very many
+    documents then sends few rows to the task that compares it.
+    """
+    doc, start, anchor, content, *others = (np.concatenate(part) if part else np.empty(0, np.uint64) for part in parts)
+    order = np.lexsort((start, doc, content, anchor))
+    same = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
+    known = np.zeros(len(order), np.int32)
+    known[order[1:][same]] = 1
+    place = mix(doc.astype(np.uint64)) + start.astype(np.uint64)
+    anchor = np.where(known == 1, mix(place), anchor)
     arrays = []
-    for (_, kind), parts in zip(fields, columns):
-        joined = np.concatenate(parts) if parts else np.empty(0, np.int64)
-        joined = joined.view(np.int64) if joined.dtype == np.uint64 else joined
-        arrays.append(pa.array(joined.astype(kinds[kind].to_pandas_dtype(), copy=False)))
+    fields = [field.split() for field in schema.split(", ")]
+    for (_, kind), values in zip(fields, (doc, start, anchor, content, known, *others)):
+        values = values.view(np.int64) if values.dtype == np.uint64 else values
+        arrays.append(pa.array(values.astype(np.int64 if kind == "long" else np.int32, copy=False)))
     return pa.RecordBatch.from_arrays(arrays, names=[name for name, _ in fields])
 
 
@@ -67,10 +82,10 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
                 ends = np.append(starts[1:], len(anchors))
                 context = hashes(starts, ends + (window - 1))
                 periodic = _periodic(hashes.rolling(window), np.cumsum(opens) - 1, len(starts))
-                found = (np.full(len(starts), doc), starts, ends - starts, anchors[starts], context, periodic)
+                found = (np.full(len(starts), doc), starts, anchors[starts], context, ends - starts, periodic)
                 for column, values in zip(columns, found):
                     column.append(values)
-            yield _record(columns, _RUNS)
+            yield _settle(columns, _RUNS)
 
     return docs.mapInArrow(run, _RUNS)
 
@@ -88,7 +103,7 @@ def _windows(marked: DataFrame, window: int) -> DataFrame:
                 found = (np.full(len(starts), doc), starts, _anchors(words, hashes, window)[starts], hashes(starts, starts + window))
                 for column, values in zip(columns, found):
                     column.append(values)
-            yield _record(columns, _WINDOWS)
+            yield _settle(columns, _WINDOWS)
 
     return marked.mapInArrow(run, _WINDOWS)
 
@@ -109,14 +124,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         "doc_id",
         "start",
         "size",
-        F.coalesce(F.lag("context").over(by_context) == F.col("context"), F.lit(False)).alias("known"),
+        ((F.col("known") == 1) | F.coalesce(F.lag("context").over(by_context) == F.col("context"), F.lit(False))).alias("known"),
         ((F.first("context").over(whole) != F.last("context").over(whole)) | (F.col("periodic") == 1)).alias("open"),
     )
     runs = materialize(judged.where("known or open").select("doc_id", "start", "size", "known"))
     open_runs = runs.where("not known").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+    # Both joins with the texts need the same exchange, which Spark then makes once.
     found = _windows(docs.join(open_runs, "doc_id").select("doc_id", "text", "runs"), window)
     in_order = Window.partitionBy("anchor", "window").orderBy("doc_id", "start")
-    later = found.withColumn("place", F.row_number().over(in_order)).where("place > 1")
+    later = found.withColumn("place", F.row_number().over(in_order)).where("place > 1 or known = 1")
     return runs.where("known").select("doc_id", "start", "size").union(later.select("doc_id", "start", F.lit(1)))
 
 
@@ -136,10 +152,11 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     Returns ``id_col, text, n_words, n_removed`` per document; ``n_words``
     counts the input.  Words are runs of characters other than ASCII white
     space.  Null texts have no words and come back empty; texts shorter than a
-    window are unchanged.  Ids are integers and give the order of documents;
-    they must be unique for "earlier" to have a meaning.
+    window are unchanged.  Ids are integers and give the order of documents,
+    null first; they must be unique for "earlier" to have a meaning.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    number = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
+    source = docs.select(number.alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     repeats = repeated_windows(source, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,4 +177,5 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
             yield pa.RecordBatch.from_arrays(arrays, names=[id_col, "text", "n_words", "n_removed"])
 
     joined = source.join(repeats, "doc_id", "left").select("doc_id", "text", "runs")
-    return joined.mapInArrow(run, f"`{id_col}` long, text string, n_words long, n_removed long")
+    cut = joined.mapInArrow(run, f"`{id_col}` long, text string, n_words long, n_removed long")
+    return cut.withColumn(id_col, F.nullif(F.col(id_col), F.lit(_NO_ID)))
