@@ -1,13 +1,14 @@
 """Session-level settings shared by the jobs.
 
 Jobs that write tables or cut lineage need a folder every executor can reach.
-The cluster names it in ``spark.checkpoint.dir``; ``methylgrid.warehouse`` may
+The cluster names it in ``spark.checkpoint.dir``; ``spark.methylgrid.warehouse`` may
 point somewhere else.  Only a local-mode session (a single machine) may fall
 back to a fresh temporary folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -21,7 +22,6 @@ MAX_DISTANCE = 1000
 CALL_FOLDER = "landing/calls"
 
 
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only in local mode."""
     current = spark.sparkContext.getCheckpointDir()
@@ -39,11 +39,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Folder that holds the tables and files the jobs write."""
-    configured = spark.conf.get("methylgrid.warehouse", None)
+    """Folder that holds the tables and files the jobs write.
+
+    It lies beside the checkpoints of single applications, so a restarted one
+    finds what the last one stored.
+    """
+    configured = spark.conf.get("spark.methylgrid.warehouse", None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/methylgrid-warehouse"
+    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/methylgrid-warehouse"
+
+
+def source_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where a job keeps its tables and progress for one source."""
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{warehouse_dir(spark)}/{job}-{tag}"
 
 
 def fresh_path(spark: SparkSession, kind: str) -> str:

@@ -1,30 +1,23 @@
-"""Joins against side tables, broadcast only when their measured size allows.
-
-Side tables here are per-sample, per-chromosome or per-bin summaries.  They
-are joined without a broadcast hint: adaptive query execution measures the
-side table once it has been computed and turns the join into a broadcast
-join only below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.  Above it
-the join stays a shuffle join, and adaptive skew handling splits a hot key
-(one sample holding a large share of the rows) over several tasks.
-"""
+"""Joins of very large tables with small ones whose size is measured first."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from methylgrid.config import materialize
 
+# A side table of more rows is joined by shuffling both sides.
+MAX_BROADCAST_ROWS = 1_000_000
 
-def small_side(df: DataFrame) -> DataFrame:
-    """A side table, left for adaptive execution to broadcast after measuring it."""
-    return df
 
+def join_measured(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join without shuffling ``big`` as long as ``small`` has few rows.
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-) -> DataFrame:
-    """Join ``big`` with a side table that is broadcast only if its measured size allows."""
-    return big.join(small_side(small), on, how)
+    The small side is computed and counted first, since an estimate made
+    before it ran would often send the large side through a shuffle.
+    """
+    small = materialize(small)
+    return big.join(F.broadcast(small) if small.count() <= MAX_BROADCAST_ROWS else small, on, how)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from methylgrid.config import COVERAGE_QUANTILE, MIN_COVERAGE
-from methylgrid.functions.joins import join_small
 from methylgrid.functions.quantiles import approx_quantiles, nearest_rank_quantile
 from methylgrid.functions.running import running_count
 
@@ -29,7 +28,7 @@ def filter_coverage(
     """
     kept = sites.where(F.col("total_coverage") >= min_coverage)
     if caps is not None:
-        kept = join_small(kept, caps.select("sample_id", "cap"), "sample_id").where(
+        kept = kept.join(caps.select("sample_id", "cap"), "sample_id").where(
             F.col("total_coverage") < F.col("cap")
         )
     return kept.select("sample_id", "chr", "start", "strand", "avg")
@@ -48,7 +47,7 @@ def observed_sites(
 def high_coverage_outliers(sites: DataFrame, q: float = COVERAGE_QUANTILE) -> DataFrame:
     """Sites dropped because their coverage reached the sample's cap."""
     caps = coverage_cap(sites, q).select("sample_id", "cap")
-    return join_small(sites, caps, "sample_id").where(F.col("total_coverage") >= F.col("cap")).select(
+    return sites.join(caps, "sample_id").where(F.col("total_coverage") >= F.col("cap")).select(
         "sample_id", "chr", "start", "total_coverage", "cap"
     )
 

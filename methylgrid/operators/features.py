@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from methylgrid.config import ERROR_QUANTILE, MAX_DISTANCE
 from methylgrid.functions.bins import distance_bin
-from methylgrid.functions.joins import join_small, small_side
 from methylgrid.functions.quantiles import approx_quantiles, nearest_rank_quantile
 
 PREDICTORS = ["lg_b_dist", "lg_f_dist", "lg_b_meth", "lg_f_meth", "b_corr", "f_corr"]
@@ -40,7 +39,7 @@ def training_sites(
     ``max_distance``; neighbours are those of the untrimmed set.  Adds the
     distance bins.
     """
-    kept = join_small(loo.where(F.col("error").isNotNull()), limits.select("sample_id", "limit"), "sample_id")
+    kept = loo.where(F.col("error").isNotNull()).join(limits.select("sample_id", "limit"), "sample_id")
     kept = kept.where(F.col("error") < F.col("limit"))
     if max_distance > 0:
         kept = kept.where((F.col("b_dist") <= max_distance) & (F.col("f_dist") <= max_distance))
@@ -60,9 +59,11 @@ def correlation_profile(training: DataFrame) -> DataFrame:
         F.covar_pop("f_meth", "avg").alias("_cov"),
         F.stddev_pop("f_meth").alias("_sx"),
         F.stddev_pop("avg").alias("_sy"),
+        # Rounding can leave a constant column with a tiny spread, so constancy is tested exactly.
+        ((F.min("f_meth") < F.max("f_meth")) & (F.min("avg") < F.max("avg"))).alias("_varies"),
     )
     corr = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
-    corr = F.when(F.col("f_dist_bin") == -1, F.lit(0.0)).otherwise(F.when(~F.isnan(corr), corr))
+    corr = F.when(F.col("f_dist_bin") == -1, F.lit(0.0)).otherwise(F.when(F.col("_varies") & ~F.isnan(corr), corr))
     return grouped.select("sample_id", "f_dist_bin", "n_rows", corr.alias("corr")).where(
         F.col("corr").isNotNull()
     )
@@ -73,7 +74,7 @@ def with_correlations(df: DataFrame, profile: DataFrame) -> DataFrame:
 
     The forward profile serves both sides; a bin without a profile row gives null.
     """
-    prof = small_side(profile.select("sample_id", "f_dist_bin", "corr"))
+    prof = profile.select("sample_id", "f_dist_bin", "corr")
     b = prof.select("sample_id", F.col("f_dist_bin").alias("b_dist_bin"), F.col("corr").alias("b_corr"))
     f = prof.select("sample_id", "f_dist_bin", F.col("corr").alias("f_corr"))
     return df.join(b, ["sample_id", "b_dist_bin"], "left").join(f, ["sample_id", "f_dist_bin"], "left")

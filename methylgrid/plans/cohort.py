@@ -14,7 +14,6 @@ travel together in one long table keyed by ``sample_id``.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -45,16 +44,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Runs over the same tables and settings in one Spark application share their
-# checkpointed intermediate tables.
-_SHARED: dict[tuple, "Cohort"] = {}
-
-
-def forget_shared_runs() -> None:
-    """Drop the shared runs, so the next job recomputes everything from its inputs."""
-    _SHARED.clear()
-
-
 class Cohort:
     """Inputs and settings of one run, with its intermediate tables built on demand."""
 
@@ -75,23 +64,14 @@ class Cohort:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **settings) -> "Cohort":
-        """Read ``bed_lines``, ``cpg_catalogue`` and (if used) ``site_blacklist``.
-
-        Calls with the same tables folder and settings in one application get
-        the same run, and so reuse its intermediate tables.
-        """
+        """Read ``bed_lines``, ``cpg_catalogue`` and (if used) ``site_blacklist`` as they are now."""
         s = Settings(**settings)
-        key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), s)
-        if key in _SHARED:
-            return _SHARED[key]
         lines = landing.read_lines(spark, table_path(tables_dir, "bed_lines"))
         catalogue = cat.read_catalogue(spark, table_path(tables_dir, "cpg_catalogue"))
         blacklist = (
             cat.read_blacklist(spark, table_path(tables_dir, "site_blacklist")) if s.use_blacklist else None
         )
-        run = cls(spark, lines, catalogue, blacklist, s)
-        _SHARED[key] = run
-        return run
+        return cls(spark, lines, catalogue, blacklist, s)
 
     def with_settings(self, **changes) -> "Cohort":
         """The same inputs under other settings."""

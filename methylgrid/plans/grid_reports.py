@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylgrid.functions.bins import gap_range
-from methylgrid.functions.joins import join_small
 from methylgrid.operators import grid
 from methylgrid.plans.cohort import Cohort, table_path
 from methylgrid.sources import catalogue as cat
@@ -74,7 +73,7 @@ def approx_distinct_observed_sites(spark: SparkSession, tables_dir: str) -> Data
     n_sites = run.grid.groupBy("chr").agg(F.count(F.lit(1)).alias("n_sites"))
     seen = grid.observed_on_grid(run.observed, run.indexed_grid).where(F.col("avg").isNotNull())
     est = seen.groupBy("chr").agg(F.approx_count_distinct("start", 0.01).alias("est_observed"))
-    return join_small(n_sites, est, "chr", "left").select(
+    return n_sites.join(est, "chr", "left").select(
         "chr", "n_sites", F.coalesce("est_observed", F.lit(0)).cast("long").alias("est_observed")
     )
 

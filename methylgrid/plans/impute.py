@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from methylgrid import config
-from methylgrid.functions.joins import join_small
 from methylgrid.operators import grid, interpolate, similarity
 from methylgrid.plans.cohort import Cohort
+from methylgrid.plans.ingest import store_quarantine
 from methylgrid.sources import sinks
 
 # Distance limits compared by the sweep.
@@ -16,11 +16,14 @@ SWEEP_DISTANCES = (250, 500, 1000, 2000, 5000)
 
 
 def write_results(run: Cohort, result: DataFrame, output_dir: str | None, kind: str) -> DataFrame:
-    """Checkpoint a result, write one file per sample, and return the checkpointed rows."""
+    """Write one file per sample and the unreadable lines beside them; return the checkpointed rows."""
     result = config.materialize(result)
     folder = output_dir or config.fresh_path(run.spark, kind)
     samples = [r.sample_id for r in run.samples.collect()]
+    if not samples:
+        raise ValueError(f"no call file found in {run.settings.folder}")
     sinks.write_sample_files(result, folder, samples)
+    store_quarantine(run.spark, run.lines, f"{folder}/_quarantine", run.settings.folder)
     return result
 
 
@@ -59,6 +62,18 @@ def impute_cohort_fast_ungated(spark: SparkSession, tables_dir: str, output_dir:
     return impute_cohort(spark, tables_dir, output_dir, max_distance=0)
 
 
+def impute_cohort_fast_low_coverage(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Default run that accepts sites from a coverage of 5, for shallowly sequenced cohorts."""
+    return impute_cohort(spark, tables_dir, output_dir, min_coverage=5)
+
+
+def impute_cohort_fast_selected(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, pattern: str = r"LAB1,rep\d"
+) -> DataFrame:
+    """Default run over the call files whose path matches any of the comma-separated expressions."""
+    return impute_cohort(spark, tables_dir, output_dir, pattern=pattern)
+
+
 def impute_cohort_fast_unmerged(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Interpolation with strand merging off: each call stands for itself."""
     return impute_cohort(spark, tables_dir, output_dir, collapse=False)
@@ -83,7 +98,7 @@ def _missing_counts(run: Cohort, limits: tuple[int, ...]) -> DataFrame:
         fill = both & (F.col("b_dist") <= d) & (F.col("f_dist") <= d)
         aggs.append(F.sum(fill.cast("long")).alias(f"fill_{d}"))
     counts = missing.groupBy("sample_id").agg(*aggs)
-    return join_small(run.samples, counts, "sample_id", "left").fillna(0)
+    return run.samples.join(counts, "sample_id", "left").fillna(0)
 
 
 def gate_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +171,7 @@ def imputation_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum((F.col("sample") != interpolate.IMPUTED).cast("long")).alias("n_observed"),
         F.sum((F.col("sample") == interpolate.IMPUTED).cast("long")).alias("n_imputed"),
     )
-    out = join_small(run.samples, counts, "sample_id", "left").fillna(0)
+    out = run.samples.join(counts, "sample_id", "left").fillna(0)
     return out.select(
         "sample_id",
         F.lit(n_grid).cast("long").alias("n_grid"),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from methylgrid import config
-from methylgrid.functions.joins import join_small
 from methylgrid.functions.names import sample_from_path
 from methylgrid.plans.cohort import table_path
 from methylgrid.sources import landing, tables
@@ -41,9 +40,18 @@ def select_call_files(
     return landing.select_call_files(_lines(spark, tables_dir), pattern, folder)
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str, folder: str = config.CALL_FOLDER) -> DataFrame:
-    """Lines of current call files that cannot be read as calls, with the reason."""
-    return landing.quarantine_bad_lines(_lines(spark, tables_dir), folder)
+def store_quarantine(spark: SparkSession, lines: DataFrame, path: str, folder: str = config.CALL_FOLDER) -> DataFrame:
+    """Keep the unreadable lines of the current call files as a table, and return it."""
+    tables.replace_samples(landing.quarantine_bad_lines(lines, folder), path, landing.sample_ids(lines, folder))
+    return tables.read_table(spark, path, tables.QUARANTINE_SCHEMA)
+
+
+def quarantine_bad_lines(
+    spark: SparkSession, tables_dir: str, path: str | None = None, folder: str = config.CALL_FOLDER
+) -> DataFrame:
+    """Write lines of current call files that cannot be read as calls to a table, with the reason."""
+    path = path or config.fresh_path(spark, "quarantine")
+    return store_quarantine(spark, _lines(spark, tables_dir), path, folder)
 
 
 def ingest_call_files(
@@ -55,16 +63,15 @@ def ingest_call_files(
 ) -> DataFrame:
     """Load every current call file into a sample-partitioned calls table.
 
-    Valid calls replace the partitions of their samples in the calls table;
-    rejected lines replace theirs in the quarantine table.  Returns the calls
-    table as stored.
+    Valid calls and rejected lines of every current call file replace what the
+    two tables held of its sample.  By default each source has tables of its
+    own.  Returns the calls table as stored.
     """
-    base = config.warehouse_dir(spark)
+    base = config.source_folder(spark, "ingest", table_path(tables_dir, "bed_lines"))
     calls_path = calls_path or f"{base}/calls"
-    quarantine_path = quarantine_path or f"{base}/quarantine"
     lines = _lines(spark, tables_dir)
-    tables.replace_samples(landing.parse_calls(lines, folder), calls_path)
-    tables.replace_samples(landing.quarantine_bad_lines(lines, folder), quarantine_path)
+    tables.replace_samples(landing.parse_calls(lines, folder), calls_path, landing.sample_ids(lines, folder))
+    store_quarantine(spark, lines, quarantine_path or f"{base}/quarantine", folder)
     return tables.read_table(spark, calls_path, tables.CALLS_SCHEMA)
 
 
@@ -148,7 +155,7 @@ def delivery_diff(spark: SparkSession, tables_dir: str, folder: str = config.CAL
     """For each re-delivered call file: calls added, removed, changed and unchanged."""
     lines = landing.call_file_lines(_lines(spark, tables_dir), folder)
     ranked = _ranked_deliveries(lines).where((F.col("_deliveries") >= 2) & (F.col("_rank") <= 2))
-    both = join_small(lines, ranked.select("file_path", "arrived_at", "_rank"), ["file_path", "arrived_at"])
+    both = lines.join(ranked.select("file_path", "arrived_at", "_rank"), ["file_path", "arrived_at"])
     both = both.withColumn("sample_id", sample_from_path("file_path"))
     calls = landing.keep_last_repeat(
         landing.with_fields(landing.data_lines(both)).where(F.col("reason").isNull()),

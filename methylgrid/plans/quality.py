@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylgrid import config
-from methylgrid.functions.joins import join_small
 from methylgrid.operators import coverage
 from methylgrid.plans.cohort import Cohort
 from methylgrid.sources import landing
@@ -71,7 +70,7 @@ def sample_qc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_lines = current.where(F.col("line_no") != 1).groupBy("sample_id").agg(
         F.count_distinct("line_no").alias("n_lines")
     )
-    n_invalid = landing.quarantine_bad_lines(run.lines).groupBy("sample_id").agg(
+    n_invalid = landing.quarantine_bad_lines(run.lines, run.settings.folder).groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("n_invalid")
     )
     n_calls = run.calls.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_calls"))
@@ -83,7 +82,7 @@ def sample_qc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     n_on = on_grid.groupBy("sample_id").agg(F.count(F.lit(1)).alias("n_on_catalogue"))
     out = run.samples
     for part in (n_lines, n_invalid, n_calls, n_merged, caps, n_observed, n_on):
-        out = join_small(out, part, "sample_id", "left")
+        out = out.join(part, "sample_id", "left")
     counts = ["n_lines", "n_invalid", "n_calls", "n_merged", "n_observed", "n_on_catalogue"]
     return out.select(
         "sample_id",

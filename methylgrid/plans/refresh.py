@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from methylgrid.sources import tables
 
 def build_result_table(run: Cohort, path: str) -> None:
     """Write a run's interpolation result as a sample-partitioned table."""
-    tables.replace_samples(run.fast_result(), path)
+    tables.replace_samples(run.fast_result(), path, run.samples)
 
 
 def refresh_samples(run: Cohort, path: str, since: datetime) -> DataFrame:
@@ -27,7 +26,8 @@ def refresh_samples(run: Cohort, path: str, since: datetime) -> DataFrame:
     """
     changed = changed_since(run.raw_lines, since, run.settings.folder).select("file_path")
     lines = run.raw_lines.join(changed, "file_path", "left_semi")
-    tables.replace_samples(run.with_lines(lines).fast_result(), path)
+    part = run.with_lines(lines)
+    tables.replace_samples(part.fast_result(), path, part.samples)
     return changed
 
 
@@ -42,8 +42,7 @@ def upsert_sample_results(
     Returns the final stored table, which equals a full run over all lines.
     """
     source = table_path(tables_dir, "bed_lines")
-    tag = hashlib.sha1(f"{source}|{since.isoformat()}".encode("utf-8")).hexdigest()[:12]
-    path = path or f"{config.warehouse_dir(spark)}/upsert-{tag}/results"
+    path = path or f"{config.source_folder(spark, 'upsert', f'{source}|{since.isoformat()}')}/results"
     full = Cohort.from_tables(spark, tables_dir)
     as_of = full.with_lines(full.raw_lines.where(F.col("arrived_at") <= F.lit(since)))
     build_result_table(as_of, path)

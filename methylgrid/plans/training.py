@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from methylgrid import config
 from methylgrid.functions.bins import distance_bin
-from methylgrid.functions.joins import join_small
 from methylgrid.operators import features
 from methylgrid.plans.cohort import Cohort
 
@@ -31,9 +30,10 @@ class ModelInputs:
 
 
 def model_inputs(run: Cohort) -> ModelInputs:
-    """The run's model inputs, built once per run."""
+    """The run's model inputs, built once per run; without a distance limit the default one holds for training."""
     if "model_inputs" not in run.derived:
-        run.derived["model_inputs"] = ModelInputs(run)
+        limit = run.settings.max_distance
+        run.derived["model_inputs"] = ModelInputs(run, limit if limit > 0 else config.MAX_DISTANCE)
     return run.derived["model_inputs"]
 
 
@@ -82,7 +82,7 @@ def training_set_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     loo_counts = m.loo.groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("n_known"), F.count("error").alias("n_with_error")
     )
-    trimmed = join_small(m.loo.where(F.col("error").isNotNull()), m.limits.select("sample_id", "limit"), "sample_id")
+    trimmed = m.loo.where(F.col("error").isNotNull()).join(m.limits.select("sample_id", "limit"), "sample_id")
     n_trimmed = trimmed.where(F.col("error") >= F.col("limit")).groupBy("sample_id").agg(
         F.count(F.lit(1)).alias("n_trimmed")
     )
@@ -93,7 +93,7 @@ def training_set_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = m.run.samples
     for part in (loo_counts, m.limits.select("sample_id", "limit"), n_trimmed, n_training, n_bins, n_score):
-        out = join_small(out, part, "sample_id", "left")
+        out = out.join(part, "sample_id", "left")
     return out.select(
         "sample_id",
         _zero_if_null("n_known"),

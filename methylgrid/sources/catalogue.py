@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from methylgrid.functions.joins import join_small
 from methylgrid.functions.names import SEX_CHROMOSOMES, normalise_chromosome
 
 # Positions per block when sites are numbered: a block holds at most this many sites.
@@ -62,7 +61,7 @@ def index_sites(grid: DataFrame, block_bits: int = INDEX_BLOCK_BITS) -> DataFram
     counts = blocks.groupBy("chr", "_blk").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("chr", "_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("chr", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    numbered = join_small(blocks, offsets, ["chr", "_blk"])
+    numbered = blocks.join(offsets, ["chr", "_blk"])
     inside = Window.partitionBy("chr", "_blk").orderBy("start")
     return numbered.select(
         "chr",

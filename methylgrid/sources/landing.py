@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylgrid.config import CALL_FOLDER
-from methylgrid.functions.joins import join_small
+from methylgrid.functions.joins import join_measured
 from methylgrid.functions.names import normalise_chromosome, sample_from_path, trim_field
 
 LINE_COLUMNS = ["file_path", "line_no", "line", "arrived_at"]
@@ -37,10 +37,10 @@ CALL_COLUMNS = [
 MIN_FIELDS = 11
 
 # A valid call line, as one pattern: at least 11 tab-separated fields; fields
-# 2, 3 and 10 non-negative integers (up to 18 digits after leading zeros) and
-# field 11 empty or a non-negative decimal, each allowed surrounding white space.
+# 2, 3 and 10 non-negative integers and field 11 empty or a non-negative decimal,
+# each allowed surrounding white space.
 _WS = r"[ \r\n\f\x0B]*"
-_INT = _WS + r"0*[0-9]{1,18}" + _WS
+_INT = _WS + r"[0-9]+" + _WS
 _DEC = _WS + r"([0-9]+(\.[0-9]+)?)?" + _WS
 VALID_LINE = (
     r"(?s)^[^\t]*\t" + _INT + r"\t" + _INT + r"(\t[^\t]*){6}\t" + _INT + r"\t" + _DEC + r"(\t.*)?$"
@@ -71,7 +71,7 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 def current_lines(lines: DataFrame) -> DataFrame:
     """Rows of each path's latest delivery, repeated rows included."""
-    return join_small(lines, latest_deliveries(lines), ["file_path", "arrived_at"], "left_semi")
+    return join_measured(lines, latest_deliveries(lines), ["file_path", "arrived_at"], "left_semi")
 
 
 def current_call_lines(lines: DataFrame, folder: str = CALL_FOLDER) -> DataFrame:
@@ -82,7 +82,7 @@ def current_call_lines(lines: DataFrame, folder: str = CALL_FOLDER) -> DataFrame
     """
     calls = call_file_lines(lines, folder)
     latest = latest_deliveries(calls).withColumn("sample_id", sample_from_path("file_path"))
-    return join_small(calls, latest, ["file_path", "arrived_at"])
+    return join_measured(calls, latest, ["file_path", "arrived_at"])
 
 
 def select_call_files(
@@ -123,7 +123,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
     Adds ``n_fields, reason, raw_chr, chr, start, end, strand, coverage,
     percent``; ``reason`` is null for a valid line, else ``too_few_fields``
     or ``bad_number``.  Validity is one pattern match and each line is split
-    once, so the expressions stay small enough for generated code.
+    once, so the expressions stay small enough for generated code.  An integer
+    that 64 bits can't hold is a ``bad_number``.
     """
     ok = lines.select(*lines.columns, F.col("line").rlike(VALID_LINE).alias("_ok"), F.split("line", "\t", -1).alias("_f"))
     fields = ok.select(
@@ -132,7 +133,8 @@ def with_fields(lines: DataFrame) -> DataFrame:
         F.size("_f").alias("n_fields"),
         *[_field(F.col("_f"), i).alias(f"_f{i}") for i in (1, 2, 3, 6, 10, 11)],
     )
-    valid = F.col("_ok")
+    start, end, coverage = (F.expr(f"try_cast(_f{i} as bigint)") for i in (2, 3, 10))
+    valid = F.col("_ok") & start.isNotNull() & end.isNotNull() & coverage.isNotNull()
     return fields.select(
         *lines.columns,
         "n_fields",
@@ -142,10 +144,10 @@ def with_fields(lines: DataFrame) -> DataFrame:
         .alias("reason"),
         F.col("_f1").alias("raw_chr"),
         normalise_chromosome(F.col("_f1")).alias("chr"),
-        F.when(valid, F.col("_f2").cast("long")).alias("start"),
-        F.when(valid, F.col("_f3").cast("long")).alias("end"),
+        F.when(valid, start).alias("start"),
+        F.when(valid, end).alias("end"),
         F.col("_f6").alias("strand"),
-        F.when(valid, F.col("_f10").cast("long")).alias("coverage"),
+        F.when(valid, coverage).alias("coverage"),
         F.when(valid & (F.col("_f11") != ""), F.col("_f11").cast("double")).alias("percent"),
     )
 

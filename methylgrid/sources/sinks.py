@@ -80,6 +80,7 @@ def write_sample_files(result: DataFrame, output_dir: str, sample_ids: list[str]
         .repartition("sample_id")
         .sortWithinPartitions("sample_id", "chr", "start")
         .write.option("header", True)
+        .option("maxRecordsPerFile", 0)
         .option("sep", "\t")
         .option("nullValue", "")
         .option("emptyValue", "")
@@ -91,6 +92,8 @@ def write_sample_files(result: DataFrame, output_dir: str, sample_ids: list[str]
         folder = f"{staging}/sample_id={hadoop.escape(sample)}"
         target = f"{output_dir}/{result_file_name(sample)}"
         parts = [n for n in hadoop.list_files(folder) if n.startswith("part-")] if hadoop.exists(folder) else []
+        if len(parts) > 1:
+            raise RuntimeError(f"sample {sample!r} was written in {len(parts)} parts instead of one")
         if parts:
             hadoop.replace(f"{folder}/{parts[0]}", target)
         else:

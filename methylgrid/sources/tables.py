@@ -1,10 +1,10 @@
 """Result tables kept as Parquet folders partitioned by sample.
 
-A table is replaced sample by sample: a write carries the complete rows of
-the samples it touches and Spark's dynamic partition overwrite swaps exactly
-those partitions at commit, leaving other samples untouched.  A rerun after a
-stop writes the same partitions again, so the table never holds doubled or
-partial samples.
+A table is replaced sample by sample: a write names the samples it replaces
+and carries their complete rows, and Spark's dynamic partition overwrite swaps
+exactly those partitions at commit, leaving other samples untouched.  Every
+partition also holds one row without values, so a sample that has no rows any
+more is replaced like the others; ``read_table`` leaves these rows out.
 """
 
 from __future__ import annotations
@@ -13,19 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def replace_samples(df: DataFrame, path: str, partition_col: str = "sample_id") -> None:
-    """Write ``df`` partitioned by sample, replacing the partitions of the samples it holds."""
+def replace_samples(df: DataFrame, path: str, samples: DataFrame, partition_col: str = "sample_id") -> None:
+    """Make ``df`` the rows of the given samples (or other partition values) in the table.
+
+    ``samples`` must name every sample that ``df`` holds; those without rows
+    in ``df`` end up empty.
+    """
+    marks = samples.select(partition_col).distinct()
     (
-        df.write.mode("overwrite")
+        df.unionByName(marks, allowMissingColumns=True)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a sample-partitioned table with its declared schema (names stay strings)."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+def read_table(spark: SparkSession, path: str, schema: T.StructType, partition_col: str = "sample_id") -> DataFrame:
+    """Read a partitioned table with its declared schema (names stay strings)."""
+    values = [name for name in schema.fieldNames() if name != partition_col]
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames()).dropna("all", subset=values)
 
 
 CALLS_SCHEMA = T.StructType(

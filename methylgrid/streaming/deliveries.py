@@ -20,7 +20,6 @@ restarts where it left off.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,12 +50,6 @@ def _bucket(path_col: str = "file_path"):
     return F.pmod(F.xxhash64(path_col), F.lit(LANDED_BUCKETS)).cast("int")
 
 
-def state_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Warehouse folder holding one streaming job's tables and progress for one source."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{config.warehouse_dir(spark)}/{job}-{tag}"
-
-
 def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed lines as a stream of Parquet files.
 
@@ -138,8 +131,9 @@ def ingest_stream(
             return
         touched = calls_only.select("file_path").distinct()
         lines = landed.rows_of(buckets, touched).persist()
-        tables.replace_samples(landing.parse_calls(lines, folder_name), f"{folder}/calls")
-        tables.replace_samples(landing.quarantine_bad_lines(lines, folder_name), f"{folder}/quarantine")
+        samples = landing.sample_ids(touched, folder_name)
+        tables.replace_samples(landing.parse_calls(lines, folder_name), f"{folder}/calls", samples)
+        tables.replace_samples(landing.quarantine_bad_lines(lines, folder_name), f"{folder}/quarantine", samples)
         if on_samples is not None:
             on_samples(lines)
         lines.unpersist()
@@ -152,7 +146,7 @@ def stream_ingest_calls(
 ) -> DataFrame:
     """Ingest landed lines continuously; the calls table follows each file's latest delivery."""
     source = table_path(tables_dir, "bed_lines")
-    folder = state_folder(spark, "stream-calls", source)
+    folder = config.source_folder(spark, "stream-calls", source)
     ingest_stream(spark, source, folder, max_files_per_trigger=max_files_per_trigger)
     return tables.read_table(spark, f"{folder}/calls", tables.CALLS_SCHEMA)
 
@@ -160,7 +154,7 @@ def stream_ingest_calls(
 def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine table kept by ``stream_ingest_calls``."""
     source = table_path(tables_dir, "bed_lines")
-    folder = state_folder(spark, "stream-calls", source)
+    folder = config.source_folder(spark, "stream-calls", source)
     return tables.read_table(spark, f"{folder}/quarantine", tables.QUARANTINE_SCHEMA)
 
 
@@ -169,7 +163,7 @@ def stream_delivery_qc(
 ) -> DataFrame:
     """Lines, valid and invalid counts per call-file delivery, kept current as lines stream in."""
     source = table_path(tables_dir, "bed_lines")
-    folder = state_folder(spark, "stream-qc", source)
+    folder = config.source_folder(spark, "stream-qc", source)
     landed = LandedTable(spark, f"{folder}/landed")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -179,10 +173,10 @@ def stream_delivery_qc(
             return
         touched = calls_only.select("file_path").distinct()
         qc = delivery_qc(landed.rows_of(buckets, touched))
-        tables.replace_samples(qc, f"{folder}/qc", partition_col="file_path")
+        tables.replace_samples(qc, f"{folder}/qc", touched, "file_path")
 
     _run_stream(spark, source, folder, handle, max_files_per_trigger)
-    return tables.read_table(spark, f"{folder}/qc", QC_SCHEMA)
+    return tables.read_table(spark, f"{folder}/qc", QC_SCHEMA, "file_path")
 
 
 def stream_impute_on_arrival(
@@ -190,13 +184,12 @@ def stream_impute_on_arrival(
 ) -> DataFrame:
     """Keep a result table current: a sample's rows are recomputed when its file arrives again."""
     source = table_path(tables_dir, "bed_lines")
-    folder = state_folder(spark, "stream-impute", source)
+    folder = config.source_folder(spark, "stream-impute", source)
     catalogue = cat.read_catalogue(spark, table_path(tables_dir, "cpg_catalogue"))
 
     def refresh(lines: DataFrame) -> None:
         run = Cohort(spark, lines, catalogue)
-        result = run.fast_result()
-        tables.replace_samples(result, f"{folder}/results")
+        tables.replace_samples(run.fast_result(), f"{folder}/results", run.samples)
 
     ingest_stream(spark, source, folder, max_files_per_trigger=max_files_per_trigger, on_samples=refresh)
     return tables.read_table(spark, f"{folder}/results", tables.RESULT_SCHEMA)

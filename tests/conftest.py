@@ -25,7 +25,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("methylgrid.warehouse", f"{scratch}/warehouse")
+        .config("spark.methylgrid.warehouse", f"{scratch}/warehouse")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -8,7 +8,7 @@ import random
 import pandas as pd
 
 from methylgrid.plans import impute, ingest
-from methylgrid.sources import landing, sinks
+from methylgrid.sources import landing, sinks, tables
 from methylgrid.streaming import deliveries
 
 
@@ -65,7 +65,7 @@ def test_stream_ingest_equals_batch_and_restarts(spark, small_tables, scratch_di
             if f.endswith(".parquet"):
                 os.link(os.path.join(staging, part, f), os.path.join(source, f"{i:03d}-{f}"))
         deliveries.ingest_stream(spark, source, state, max_files_per_trigger=1)
-    got = spark.read.parquet(f"{state}/calls").toPandas()[batch.columns]
+    got = tables.read_table(spark, f"{state}/calls", tables.CALLS_SCHEMA).toPandas()[batch.columns]
     merged = got.merge(batch, on=key, how="outer", indicator=True)
     assert (merged["_merge"] == "both").all()
     assert len(got) == len(batch)
