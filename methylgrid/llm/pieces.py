@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,8 +46,11 @@ class Vocabulary:
             raise ValueError("the vocabulary can't spell every byte")
         self.longest = max(map(len, self.pieces))
         self.lowest = min(score for score, _ in self.pieces.values()) - 10
-        # Every beginning of a piece, with the piece's score and id where it is one itself.
-        self.beginnings = {piece[:end]: None for piece in self.pieces for end in range(1, len(piece))} | self.pieces
+        # Every beginning of a piece; one that is no piece itself can't be chosen.
+        unfinished = (-math.inf, -1)
+        self.beginnings = {piece[:end]: unfinished for piece in self.pieces for end in range(1, len(piece))} | self.pieces
+        # Characters that stand side by side in some piece; between others a piece always ends.
+        self.pairs = {pair for piece in self.pieces for pair in zip(piece, piece[1:])}
         # Stretches of text that no piece runs across: words with the spaces before them, unless a piece
         # holds a space after a visible character, and line breaks, unless a piece holds one.
         apart = "".join(sign for sign in "\n\r\t" if not any(sign in piece for piece in self.pieces))
@@ -63,51 +67,57 @@ def viterbi(vocabulary: Vocabulary, text: str) -> Iterator[int]:
     before it is final: its ids are committed and forgotten.  Ties go to the
     path whose last piece is longer.
     """
-    beginnings, length, check = vocabulary.beginnings, len(text), 4 * vocabulary.longest
-    # Boundary -> score of the best path to it, the boundary before it and the ids between.
-    best: dict[int, tuple[float, int, tuple[int, ...]]] = {0: (0.0, 0, ())}
-    committed = 0
+    beginning, pieces, longest, length = vocabulary.beginnings.get, vocabulary.pieces, vocabulary.longest, len(text)
+    committed, review = 0, min(length, 4 * longest)
+    # For each boundary from the committed one on: the best score, the boundary before it and the ids between.
+    room = min(length, review + longest) + 1
+    scores, origins, chosen = [0.0, *[-math.inf] * room], [0] * (room + 1), [0] * (room + 1)
     for start in range(length):
-        score = best[start][0]
-        for end in range(start + 1, length + 1):
-            found = beginnings.get(text[start:end], ())
-            if found:
-                total = score + found[0]
-                if end not in best or total > best[end][0]:
-                    best[end] = total, start, (found[1],)
-            elif found == ():
-                break
-        if text[start] not in vocabulary.pieces:
+        place = start - committed
+        here = scores[place]
+        if text[start] not in pieces:
             # A character outside the vocabulary is spelled in bytes.
             spelled = tuple(vocabulary.bytes[byte] for byte in text[start].encode("utf-8", "surrogatepass"))
-            total = score + vocabulary.lowest * len(spelled)
-            if start + 1 not in best or total > best[start + 1][0]:
-                best[start + 1] = total, start, spelled
-        if start + 1 == length or (start + 1 - committed) % check == 0:
-            boundary = _meeting_point(best, start)
-            yield from _path(best, committed, boundary)
-            if boundary > committed:
-                best = {place: step for place, step in best.items() if place >= boundary}
-                committed = boundary
-
-
-def _meeting_point(best: dict, done: int) -> int:
-    """The last boundary shared by the best paths to all positions after ``done``."""
-    live = {place for place in best if place > done}
+            total = here + vocabulary.lowest * len(spelled)
+            if total > scores[place + 1]:
+                scores[place + 1], origins[place + 1], chosen[place + 1] = total, start, spelled
+        for end in range(start + 1, min(start + longest, length) + 1):
+            found = beginning(text[start:end])
+            if found is None:
+                break
+            place += 1
+            total = here + found[0]
+            if total > scores[place]:
+                scores[place], origins[place], chosen[place] = total, start, found[1]
+        if start + 1 == review:
+            boundary = _meeting_point(scores, origins, committed, review)
+            yield from _path(origins, chosen, committed, boundary)
+            done, committed = boundary - committed, boundary
+            review = min(length, review + 4 * longest)
+            more = review + longest - committed + 1 - (len(scores) - done)
+            scores = scores[done:] + [-math.inf] * more
+            origins, chosen = origins[done:] + [0] * more, chosen[done:] + [0] * more
+
+
+def _meeting_point(scores: list[float], origins: list[int], committed: int, first: int) -> int:
+    """The last boundary shared by the best paths to all positions reached from ``first`` on."""
+    live = {committed + place for place in range(first - committed, len(scores)) if scores[place] > -math.inf}
     while len(live) > 1:
         last = max(live)
         live.remove(last)
-        live.add(best[last][1])
+        live.add(origins[last - committed])
     return live.pop()
 
 
-def _path(best: dict, first: int, last: int) -> list[int]:
+def _path(origins: list[int], chosen: list, first: int, last: int) -> list[int]:
     """The ids between two boundaries of a best path."""
-    steps = []
-    while last > first:
-        _, last, ids = best[last]
-        steps.append(ids)
-    return [i for ids in reversed(steps) for i in ids]
+    ids = []
+    place = last
+    while place > first:
+        step = chosen[place - first]
+        ids += reversed(step) if isinstance(step, tuple) else (step,)
+        place = origins[place - first]
+    return ids[::-1]
 
 
 class Codec:
@@ -128,14 +138,23 @@ class Codec:
             if number:
                 ids += self._sign
             for word in self.vocabulary.stretch.findall(part.replace(" ", SPACE)):
-                found = self._known.get(word)
-                if found is None:
-                    found = list(viterbi(self.vocabulary, word))
-                    if len(word) <= 4 * self.vocabulary.longest:
-                        if len(self._known) >= MEMORY:
-                            self._known.clear()
-                        self._known[word] = found
-                ids += found
+                ids += self._known.get(word) or self._encode_word(word)
+        return ids
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Encode the parts of a word that no piece connects, and remember them and the word."""
+        pairs, start, ids = self.vocabulary.pairs, 0, []
+        for end in [*(place for place, pair in enumerate(zip(word, word[1:]), 1) if pair not in pairs), len(word)]:
+            part = word[start:end]
+            ids += self._known.get(part) or self._remember(part, list(viterbi(self.vocabulary, part)))
+            start = end
+        return self._remember(word, ids)
+
+    def _remember(self, text: str, ids: list[int]) -> list[int]:
+        if len(text) <= 4 * self.vocabulary.longest:
+            if len(self._known) >= MEMORY:
+                self._known.clear()
+            self._known[text] = ids
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -149,6 +168,12 @@ class Codec:
         return joined[1:]
 
 
+@lru_cache(maxsize=1)
+def shared_codec(content: bytes) -> Codec:
+    """One codec per worker, so that later tasks find the words of earlier ones."""
+    return Codec(content)
+
+
 def _share(docs: DataFrame, model_file: str):
     """The vocabulary file's content, for workers that can't open it."""
     with open(model_file, "rb") as file:
@@ -164,7 +189,7 @@ def encode_and_verify(docs: DataFrame, model_file: str, id_col: str = "doc_id",
     content = _share(docs, model_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(content.value)
+        codec = shared_codec(content.value)
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(start, BLOCK)
@@ -183,7 +208,7 @@ def decode_pieces(encoded: DataFrame, model_file: str, id_col: str = "doc_id", i
     content = _share(encoded, model_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(content.value)
+        codec = shared_codec(content.value)
         for batch in batches:
             texts = [None if ids is None else codec.decode(ids) for ids in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=[id_col, "text"])

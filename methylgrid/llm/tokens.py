@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -126,6 +127,12 @@ class Counter:
         return len(self._tokenizer.encode(opening, add_special_tokens=False)) + sum(map(known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def shared_counter(name: str, content: bytes) -> Counter:
+    """One counter per worker, so that later tasks find the words of earlier ones."""
+    return Counter(name, content)
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row ``id_col, n_bytes, n_tokens`` per document, as the tokenizer's own library counts.
 
@@ -138,7 +145,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     name = os.path.basename(tokenizer_file)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(name, content.value)
+        counter = shared_counter(name, content.value)
         for batch in batches:
             counts = pa.array(counter.count(batch.column(2).to_pylist()), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), counts], names=[id_col, "n_bytes", "n_tokens"])
