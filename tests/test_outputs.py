@@ -70,7 +70,7 @@ def test_stream_ingest_equals_batch_and_restarts(spark, small_tables, scratch_di
     assert (merged["_merge"] == "both").all()
     assert len(got) == len(batch)
     deliveries.ingest_stream(spark, source, state, max_files_per_trigger=1)
-    again = spark.read.parquet(f"{state}/calls").count()
+    again = tables.read_table(spark, f"{state}/calls", tables.CALLS_SCHEMA).count()
     assert again == len(batch)
     bad = spark.read.parquet(f"{state}/quarantine").count()
     assert bad == landing.quarantine_bad_lines(spark.read.parquet(f"{small_tables}/bed_lines.parquet")).count()
