@@ -72,5 +72,5 @@ def test_stream_ingest_equals_batch_and_restarts(spark, small_tables, scratch_di
     deliveries.ingest_stream(spark, source, state, max_files_per_trigger=1)
     again = tables.read_table(spark, f"{state}/calls", tables.CALLS_SCHEMA).count()
     assert again == len(batch)
-    bad = spark.read.parquet(f"{state}/quarantine").count()
+    bad = tables.read_table(spark, f"{state}/quarantine", tables.QUARANTINE_SCHEMA).count()
     assert bad == landing.quarantine_bad_lines(spark.read.parquet(f"{small_tables}/bed_lines.parquet")).count()
