@@ -15,8 +15,8 @@ from methylgrid.llm.words import RangeHash, Words, mix, sliding_min, split_words
 # Words in the short runs that stand for the windows holding them.
 ANCHOR_WORDS = 6
 
-_RUNS = "doc_id long, start int, anchor long, context long, known int, size int, periodic int"
-_WINDOWS = "doc_id long, start int, anchor long, window long, known int"
+_RUNS = "doc_id long, code long, start int, anchor long, context long, known int, size int, periodic int"
+_WINDOWS = "doc_id long, code long, start int, anchor long, window long, known int"
 
 # Stands for a null id, which comes before all others.
 _NO_ID = -(1 << 63)
@@ -41,21 +41,22 @@ def _periodic(windows: np.ndarray, run_of: np.ndarray, runs: int) -> np.ndarray:
 def _settle(parts: list[list[np.ndarray]], schema: str) -> pa.RecordBatch:
     """Join a batch's columns and mark, as ``known``, content that came earlier in it.
 
-    ``parts`` holds doc_id, start, anchor, content and the columns after
+    ``parts`` holds doc_id, code, start, anchor, content and the columns after
     ``known``.  A known row needs no comparison with others any more, so its
     anchor is replaced by a number of its own: a passage in very many
     documents then sends few rows to the task that compares it.
     """
-    doc, start, anchor, content, *others = (np.concatenate(part) if part else np.empty(0, np.uint64) for part in parts)
-    order = np.lexsort((start, doc, content, anchor))
+    doc, code, start, anchor, content, *others = (np.concatenate(part) if part else np.empty(0, np.uint64) for part in parts)
+    place = mix(mix(doc.astype(np.uint64)) + code.astype(np.uint64)) + start.astype(np.uint64)
+    order = np.lexsort((start, code, doc, content, anchor))
     same = (anchor[order][1:] == anchor[order][:-1]) & (content[order][1:] == content[order][:-1])
+    same &= place[order][1:] != place[order][:-1]
     known = np.zeros(len(order), np.int32)
     known[order[1:][same]] = 1
-    place = mix(doc.astype(np.uint64)) + start.astype(np.uint64)
     anchor = np.where(known == 1, mix(place), anchor)
     arrays = []
     fields = [field.split() for field in schema.split(", ")]
-    for (_, kind), values in zip(fields, (doc, start, anchor, content, known, *others)):
+    for (_, kind), values in zip(fields, (doc, code, start, anchor, content, known, *others)):
         values = values.view(np.int64) if values.dtype == np.uint64 else values
         arrays.append(pa.array(values.astype(np.int64 if kind == "long" else np.int32, copy=False)))
     return pa.RecordBatch.from_arrays(arrays, names=[name for name, _ in fields])
@@ -71,8 +72,9 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[] for _ in range(6)]
-            for doc, words in zip(batch.column(0).to_pylist(), split_words(batch.column(1).to_pylist())):
+            columns: list[list] = [[] for _ in range(7)]
+            rows = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), split_words(batch.column(2).to_pylist()))
+            for doc, code, words in rows:
                 if len(words.hashes) < window:
                     continue
                 hashes = RangeHash(words.hashes)
@@ -82,7 +84,7 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
                 ends = np.append(starts[1:], len(anchors))
                 context = hashes(starts, ends + (window - 1))
                 periodic = _periodic(hashes.rolling(window), np.cumsum(opens) - 1, len(starts))
-                found = (np.full(len(starts), doc), starts, anchors[starts], context, ends - starts, periodic)
+                found = (np.full(len(starts), doc), np.full(len(starts), code), starts, anchors[starts], context, ends - starts, periodic)
                 for column, values in zip(columns, found):
                     column.append(values)
             yield _settle(columns, _RUNS)
@@ -95,12 +97,13 @@ def _windows(marked: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], []]
-            rows = zip(batch.column(0).to_pylist(), split_words(batch.column(1).to_pylist()), batch.column(2).to_pylist())
-            for doc, words, runs in rows:
+            columns: list[list] = [[] for _ in range(5)]
+            ids = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for doc, code, words, runs in zip(*ids, split_words(batch.column(2).to_pylist()), batch.column(3).to_pylist()):
                 hashes = RangeHash(words.hashes)
                 starts = np.concatenate([np.arange(r["start"], r["start"] + r["size"]) for r in runs])
-                found = (np.full(len(starts), doc), starts, _anchors(words, hashes, window)[starts], hashes(starts, starts + window))
+                place = (np.full(len(starts), doc), np.full(len(starts), code), starts)
+                found = (*place, _anchors(words, hashes, window)[starts], hashes(starts, starts + window))
                 for column, values in zip(columns, found):
                     column.append(values)
             yield _settle(columns, _WINDOWS)
@@ -109,31 +112,34 @@ def _windows(marked: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """Runs ``doc_id, start, size`` of windows whose words also start earlier.
+    """Runs ``doc_id, code, start, size`` of windows whose words also start earlier.
 
-    Earlier means a smaller ``doc_id``, or an earlier start in the same
-    document.  Equal windows have equal anchors, so only runs whose anchor
+    ``docs`` holds ``doc_id, code, text``, where ``code`` tells texts of the same
+    id apart.  Earlier means a smaller ``doc_id``, or an earlier start in the
+    same document; rows equal in id and text are the same document.  Equal windows have equal anchors, so only runs whose anchor
     occurs more than once matter.  Where a run's whole context occurred
     before, all its windows did.  Windows are compared one by one only in the
     first run of each context, and only if its anchor has several contexts or
     the run is periodic: that is, at the edges of shared passages.
     """
-    by_context = Window.partitionBy("anchor").orderBy("context", "doc_id", "start")
+    in_context = Window.partitionBy("anchor").orderBy("context", "doc_id", "code", "start")
+    contexts = Window.partitionBy("anchor").orderBy("context")
     whole = Window.partitionBy("anchor").orderBy("context").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     judged = _runs(docs, window).select(
         "doc_id",
+        "code",
         "start",
         "size",
-        ((F.col("known") == 1) | F.coalesce(F.lag("context").over(by_context) == F.col("context"), F.lit(False))).alias("known"),
+        ((F.col("known") == 1) | (F.rank().over(in_context) > F.rank().over(contexts))).alias("known"),
         ((F.first("context").over(whole) != F.last("context").over(whole)) | (F.col("periodic") == 1)).alias("open"),
     )
-    runs = materialize(judged.where("known or open").select("doc_id", "start", "size", "known"))
-    open_runs = runs.where("not known").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+    runs = materialize(judged.where("known or open").select("doc_id", "code", "start", "size", "known"))
+    open_runs = runs.where("not known").groupBy("doc_id", "code").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
     # Both joins with the texts need the same exchange, which Spark then makes once.
-    found = _windows(docs.join(open_runs, "doc_id").select("doc_id", "text", "runs"), window)
-    in_order = Window.partitionBy("anchor", "window").orderBy("doc_id", "start")
-    later = found.withColumn("place", F.row_number().over(in_order)).where("place > 1 or known = 1")
-    return runs.where("known").select("doc_id", "start", "size").union(later.select("doc_id", "start", F.lit(1)))
+    found = _windows(docs.join(open_runs, ["doc_id", "code"]).select("doc_id", "code", "text", "runs"), window)
+    in_order = Window.partitionBy("anchor", "window").orderBy("doc_id", "code", "start")
+    later = found.withColumn("place", F.rank().over(in_order)).where("place > 1 or known = 1")
+    return runs.where("known").select("doc_id", "code", "start", "size").union(later.select("doc_id", "code", "start", F.lit(1)))
 
 
 def cut_spans(words: Words, covered: np.ndarray) -> bytes:
@@ -153,11 +159,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     counts the input.  Words are runs of characters other than ASCII white
     space.  Null texts have no words and come back empty; texts shorter than a
     window are unchanged.  Ids are integers and give the order of documents,
-    null first; they must be unique for "earlier" to have a meaning.
+    null first.  Rows equal in id and text are one document, returned as often
+    as they came; different texts of one id come in the order of a hash.
     """
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
-    source = docs.select(number.alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    repeats = repeated_windows(source, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
+    text = F.col(text_col).cast("string")
+    source = docs.select(number.alias("doc_id"), F.xxhash64(text).alias("code"), text.alias("text"))
+    repeats = repeated_windows(source, window).groupBy("doc_id", "code").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,6 +184,6 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
             arrays = [batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
             yield pa.RecordBatch.from_arrays(arrays, names=[id_col, "text", "n_words", "n_removed"])
 
-    joined = source.join(repeats, "doc_id", "left").select("doc_id", "text", "runs")
+    joined = source.join(repeats, ["doc_id", "code"], "left").select("doc_id", "text", "runs")
     cut = joined.mapInArrow(run, f"`{id_col}` long, text string, n_words long, n_removed long")
     return cut.withColumn(id_col, F.nullif(F.col(id_col), F.lit(_NO_ID)))

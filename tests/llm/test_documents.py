@@ -133,3 +133,13 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert contamination.find_contamination(none, benchmark).count() == 0
     assert {row.n_hit for row in contamination.find_contamination(docs, benchmark).collect()} == {0}
     assert quality.score_quality(none, spark.createDataFrame([], "doc_id long, label int")).count() == 0
+
+
+def test_repeats_with_equal_and_null_ids(spark):
+    """Equal rows are one document; other texts of the same id, null included, are compared with each other."""
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, passage), (1, passage), (1, "short"), (None, passage + " end"), (None, None), (None, "x " * 30), (2, "a " + passage)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    left = sorted((row.doc_id or 0, row.n_words, row.n_removed) for row in found)
+    # The null id comes first, so its passage stays and all later copies go.
+    assert left == [(0, 0, 0), (0, 30, 29), (0, 31, 0), (1, 1, 0), (1, 30, 30), (1, 30, 30), (2, 31, 30)]
