@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from methylgrid import config
 from methylgrid.operators import coverage, grid, interpolate, strands
 from methylgrid.sources import catalogue as cat
-from methylgrid.sources import landing
+from methylgrid.sources import landing, sinks
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,7 @@ class Settings:
     coverage_q: float | None = config.COVERAGE_QUANTILE
     max_distance: int = config.MAX_DISTANCE
     use_blacklist: bool = False
+    skip_first_line: bool = True
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -73,6 +74,15 @@ class Cohort:
         )
         return cls(spark, lines, catalogue, blacklist, s)
 
+    @classmethod
+    def from_files(
+        cls, spark: SparkSession, call_folder: str, catalogue_path: str, blacklist_path: str | None = None, **settings
+    ) -> "Cohort":
+        """Read a folder of ``.bed`` files and Parquet reference tables at any path; a blacklist given is used."""
+        s = Settings(folder=sinks.full_path(spark, call_folder), use_blacklist=blacklist_path is not None, **settings)
+        blacklist = cat.read_blacklist(spark, blacklist_path) if blacklist_path else None
+        return cls(spark, landing.read_call_files(spark, s.folder), cat.read_catalogue(spark, catalogue_path), blacklist, s)
+
     def with_settings(self, **changes) -> "Cohort":
         """The same inputs under other settings."""
         return Cohort(self.spark, self.raw_lines, self.catalogue, self.blacklist, replace(self.settings, **changes))
@@ -81,6 +91,12 @@ class Cohort:
         """Other landed lines under the same settings and catalogue."""
         return Cohort(self.spark, lines, self.catalogue, self.blacklist, self.settings)
 
+    def with_observed(self, observed: DataFrame) -> "Cohort":
+        """The same samples on the same grid, with other observations."""
+        other = self.with_settings()
+        other.samples, other.indexed_grid, other.observed = self.samples, self.indexed_grid, observed
+        return other
+
     # ---- calls -------------------------------------------------------------------------
 
     @cached_property
@@ -101,7 +117,7 @@ class Cohort:
     @cached_property
     def calls(self) -> DataFrame:
         """Parsed calls of the current deliveries."""
-        return landing.parse_calls(self.lines, self.settings.folder)
+        return landing.parse_calls(self.lines, self.settings.folder, self.settings.skip_first_line)
 
     @cached_property
     def sites(self) -> DataFrame:

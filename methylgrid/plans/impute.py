@@ -23,7 +23,7 @@ def write_results(run: Cohort, result: DataFrame, output_dir: str | None, kind:
     if not samples:
         raise ValueError(f"no call file found in {run.settings.folder}")
     sinks.write_sample_files(result, folder, samples)
-    store_quarantine(run.spark, run.lines, f"{folder}/_quarantine", run.settings.folder)
+    store_quarantine(run.spark, run.lines, f"{folder}/_quarantine", run.settings.folder, run.settings.skip_first_line)
     return result
 
 
@@ -47,6 +47,23 @@ def impute_cohort(
     return write_results(run, result, output_dir, "fast-results")
 
 
+def impute_call_folder(
+    spark: SparkSession,
+    call_folder: str,
+    catalogue_path: str,
+    output_dir: str,
+    blacklist_path: str | None = None,
+    **settings,
+) -> DataFrame:
+    """Impute the ``.bed`` files of a folder, with reference tables and results at any path.
+
+    ``skip_first_line=False`` takes each file's first line for data; a header
+    then ends in the quarantine table.
+    """
+    run = Cohort.from_files(spark, call_folder, catalogue_path, blacklist_path, **settings)
+    return write_results(run, run.fast_result(), output_dir, "folder-results")
+
+
 def impute_cohort_fast(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Default run: merged strands, coverage filters, no blacklist, distance limit 1000."""
     return impute_cohort(spark, tables_dir, output_dir)
@@ -269,14 +286,20 @@ def global_methylation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def masked_holdout_evaluation(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
-    """Hide observed grid sites whose start is a multiple of ``every``, interpolate them, score the error."""
-    run = Cohort.from_tables(spark, tables_dir)
+def hide_sites(run: Cohort, every: int) -> tuple[DataFrame, DataFrame]:
+    """Observed grid sites whose start is a multiple of ``every``, with ``true_avg``, and the other observations."""
     on_grid = grid.observed_on_grid(run.observed, run.indexed_grid).where(F.col("avg").isNotNull())
     held = on_grid.where(F.col("start") % every == 0).select(
         "sample_id", "chr", "start", F.col("avg").alias("true_avg")
     )
     masked = run.observed.join(held.select("sample_id", "chr", "start"), ["sample_id", "chr", "start"], "left_anti")
+    return held, masked
+
+
+def masked_holdout_evaluation(spark: SparkSession, tables_dir: str, every: int = 20) -> DataFrame:
+    """Hide observed grid sites whose start is a multiple of ``every``, interpolate them, score the error."""
+    run = Cohort.from_tables(spark, tables_dir)
+    held, masked = hide_sites(run, every)
     d = run.settings.max_distance
     filled = interpolate.interpolate(run.neighbours(d, observed=masked), d)
     scored = held.join(filled.select("sample_id", "chr", "start", "avg"), ["sample_id", "chr", "start"], "left")
@@ -290,11 +313,13 @@ def masked_holdout_evaluation(spark: SparkSession, tables_dir: str, every: int =
 
 
 def cohort_site_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The default run's result pivoted to one row per grid site and one column per sample."""
-    run = Cohort.from_tables(spark, tables_dir)
-    names = sorted(r.sample_id for r in run.samples.collect())
-    res = run.fast_result()
-    return res.groupBy("chr", "start").pivot("sample_id", names).agg(F.first("avg"))
+    """The default run's result with one row per grid site: a map from sample to value.
+
+    A map holds any number of samples, where one column each would not plan.
+    """
+    result = Cohort.from_tables(spark, tables_dir).fast_result()
+    values = F.map_from_entries(F.array_sort(F.collect_list(F.struct("sample_id", "avg"))))
+    return result.groupBy("chr", "start").agg(values.alias("avg_by_sample"))
 
 
 def sample_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:

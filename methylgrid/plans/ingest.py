@@ -40,9 +40,11 @@ def select_call_files(
     return landing.select_call_files(_lines(spark, tables_dir), pattern, folder)
 
 
-def store_quarantine(spark: SparkSession, lines: DataFrame, path: str, folder: str = config.CALL_FOLDER) -> DataFrame:
+def store_quarantine(
+    spark: SparkSession, lines: DataFrame, path: str, folder: str = config.CALL_FOLDER, skip_first: bool = True
+) -> DataFrame:
     """Keep the unreadable lines of the current call files as a table, and return it."""
-    tables.replace_samples(landing.quarantine_bad_lines(lines, folder), path, landing.sample_ids(lines, folder))
+    tables.replace_samples(landing.quarantine_bad_lines(lines, folder, skip_first), path, landing.sample_ids(lines, folder))
     return tables.read_table(spark, path, tables.QUARANTINE_SCHEMA)
 
 

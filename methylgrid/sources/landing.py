@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from methylgrid.config import CALL_FOLDER
@@ -52,6 +52,32 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LINE_COLUMNS)
 
 
+def read_call_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the ``.bed`` files that lie directly in a folder as landed lines.
+
+    ``folder`` is a full path with its file system.  Only a line feed ends a line.  Large files are read in several splits, so
+    lines are numbered by their place in the split plus the lines of the
+    file's earlier splits.  As in every Spark reader, empty files and names
+    that begin with ``_`` or ``.`` don't count.
+    """
+    # Readers report paths as URLs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    # The recursive lookup keeps Spark from taking sub-folders like ``run=1`` for partitions.
+    reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.bed").option("recursiveFileLookup", True)
+    lines = reader.text(folder).where(is_call_file(path, folder)).select(
+        path.alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+    splits = lines.groupBy("file_path", "split").agg(F.min("place").alias("first"), F.count("*").alias("n_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("file_path", "split", (F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    numbered = join_measured(lines, offsets, ["file_path", "split"])
+    return numbered.select("file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line", "arrived_at")
+
+
 def is_call_file(path: Column, folder: str = CALL_FOLDER) -> Column:
     """A call file sits directly in ``folder`` and its name ends in ``.bed``."""
     prefix = folder.rstrip("/") + "/"
@@ -152,9 +178,9 @@ def with_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(current: DataFrame) -> DataFrame:
-    """Lines other than the first, which is a header, a track line or skipped data."""
-    return current.where(F.col("line_no") != 1)
+def data_lines(current: DataFrame, skip_first: bool = True) -> DataFrame:
+    """Lines that may hold calls: all, or all but the first, which is then taken for a header."""
+    return current.where(F.col("line_no") != 1) if skip_first else current
 
 
 def keep_last_repeat(calls: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
@@ -174,28 +200,28 @@ def keep_last_repeat(calls: DataFrame, extra_keys: tuple[str, ...] = ()) -> Data
     )
 
 
-def valid_calls(lines: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Valid data lines (line 1 skipped) of the given rows, after the repeat rule."""
-    parsed = with_fields(data_lines(lines))
+def valid_calls(lines: DataFrame, extra_keys: tuple[str, ...] = (), skip_first: bool = True) -> DataFrame:
+    """Valid data lines of the given rows, after the repeat rule."""
+    parsed = with_fields(data_lines(lines, skip_first))
     return keep_last_repeat(parsed.where(F.col("reason").isNull()), extra_keys)
 
 
-def parse_calls(lines: DataFrame, folder: str = CALL_FOLDER) -> DataFrame:
+def parse_calls(lines: DataFrame, folder: str = CALL_FOLDER, skip_first: bool = True) -> DataFrame:
     """Typed per-sample calls of the current call files, one row per valid line.
 
     Columns ``sample_id, chr, start, end, strand, coverage, percent, file_path,
     line_no``; key ``(sample_id, chr, start, strand)``.
     """
-    return valid_calls(current_call_lines(lines, folder)).select(*CALL_COLUMNS)
+    return valid_calls(current_call_lines(lines, folder), skip_first=skip_first).select(*CALL_COLUMNS)
 
 
-def quarantine_bad_lines(lines: DataFrame, folder: str = CALL_FOLDER) -> DataFrame:
-    """Every line of a current call file, other than line 1, that is not a valid call.
+def quarantine_bad_lines(lines: DataFrame, folder: str = CALL_FOLDER, skip_first: bool = True) -> DataFrame:
+    """Every data line of a current call file that is not a valid call.
 
     Columns ``file_path, line_no, sample_id, reason, line`` (the stored text,
     untrimmed).  Repeated identical rows give one row.
     """
-    parsed = with_fields(data_lines(current_call_lines(lines, folder)))
+    parsed = with_fields(data_lines(current_call_lines(lines, folder), skip_first))
     bad = parsed.where(F.col("reason").isNotNull())
     return bad.select("file_path", "line_no", "sample_id", "reason", "line").dropDuplicates(
         ["file_path", "line_no"]

@@ -63,6 +63,12 @@ class _Hadoop:
         return utils.escapePathName(value)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path as Spark's readers report it, with its file system."""
+    hadoop = _Hadoop(spark, path)
+    return hadoop.fs.makeQualified(hadoop.root).toString()
+
+
 def write_sample_files(result: DataFrame, output_dir: str, sample_ids: list[str]) -> None:
     """Write ``imputed_<sample_id>.bed`` for every listed sample, replacing existing files.
 
