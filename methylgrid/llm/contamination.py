@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from methylgrid.llm.words import ALPHANUMERIC, RangeHash, Words, split_words
@@ -152,6 +152,11 @@ def _hits(docs: DataFrame, block: Block) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, code long, n_words long, hit array<int>, items array<string>")
 
 
+def text_code(text_col: str = "text") -> Column:
+    """A hash that tells texts of the same id apart."""
+    return F.xxhash64(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id"
 ) -> DataFrame:
@@ -159,9 +164,9 @@ def find_contamination(
 
     Words are runs of letters a-z (upper case folded), digits and non-ASCII
     characters.  Any 13 consecutive words of an item are a window; an item of
-    fewer words is one window.  Returns ``id_col, n_words, n_hit, items`` per
-    document: its words, those inside any occurrence of a window, and the
-    sorted ids of the items whose windows occur.  Null or empty texts have no
+    fewer words is one window.  Returns ``id_col, code, n_words, n_hit, items`` per
+    document: its ``text_code``, its words, those inside any occurrence of a window,
+    and the sorted ids of the items whose windows occur.  Null or empty texts have no
     words and hold no item; items without words never occur; an empty
     benchmark hits nothing.  Rows equal in id and text come back once.
 
@@ -169,7 +174,7 @@ def find_contamination(
     for one pass over the documents; one block serves any usual benchmark.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    source = source.withColumn("code", F.xxhash64("text"))
+    source = source.withColumn("code", text_code())
     items = benchmark.where(F.col(text_col).isNotNull()).select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
@@ -183,4 +188,4 @@ def find_contamination(
         F.array_distinct(F.flatten(F.collect_list("hit"))).alias("hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    return merged.select(F.col("doc_id").alias(id_col), "n_words", F.size("hit").cast("long").alias("n_hit"), "items")
+    return merged.select(F.col("doc_id").alias(id_col), "code", "n_words", F.size("hit").cast("long").alias("n_hit"), "items")

@@ -118,22 +118,31 @@ def keep_accepted(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BITS)
-    return docs.join(groups.where("doc_id = component_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Documents without an id come last.  Rows equal in all columns are one document.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64(*docs.columns).alias("code"))
+    keyed = docs.withColumn("row_key", key)
+    groups = simhash.near_duplicates(keyed, SHINGLE_WORDS, MAX_BITS, id_col="row_key")
+    firsts = groups.where("row_key = component_id")
+    return keyed.dropDuplicates(["row_key"]).join(firsts, "row_key", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cut passages that occurred earlier; documents with nothing left are dropped."""
-    left = repeats.remove_repeats(docs, REPEAT_WORDS).where("n_removed = 0 or n_removed < n_words")
-    others = docs.drop("text", "n_chars")
-    return others.join(left.select("doc_id", "text"), "doc_id").withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = docs.drop("text", "n_chars").columns
+    left = repeats.remove_repeats(docs, REPEAT_WORDS, carried=others).where("n_removed = 0 or n_removed < n_words")
+    return left.select("text", F.char_length("text").cast("long").alias("n_chars"), "carried.*").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that repeat benchmark items."""
-    found = contamination.find_contamination(docs, _table(spark, tables, "benchmark"))
-    return docs.join(found.where(is_contaminated()), "doc_id", "left_anti").select(docs.columns)
+    found = contamination.find_contamination(docs, _table(spark, tables, "benchmark")).where(is_contaminated())
+    # Structs with null fields are equal, so documents without an id match too.
+    hit = found.select(F.struct("doc_id", "code").alias("row_key"))
+    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").cast("long"), contamination.text_code().alias("code")))
+    return keyed.join(hit, "row_key", "left_anti").select(docs.columns)
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

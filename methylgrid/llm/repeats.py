@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from methylgrid.config import materialize
 from methylgrid.llm.words import RangeHash, Words, mix, sliding_min, split_words
@@ -152,7 +153,9 @@ def cut_spans(words: Words, covered: np.ndarray) -> bytes:
     return b"".join([*kept, words.data[position:]])
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = 20, id_col: str = "doc_id", text_col: str = "text", carried: Sequence[str] = ()
+) -> DataFrame:
     """Cut every word covered by a window of words that also starts earlier.
 
     Returns ``id_col, text, n_words, n_removed`` per document; ``n_words``
@@ -161,10 +164,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
     window are unchanged.  Ids are integers and give the order of documents,
     null first.  Rows equal in id and text are one document, returned as often
     as they came; different texts of one id come in the order of a hash.
+    Columns named in ``carried`` come back unchanged in a struct ``carried``.
     """
     number = F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID))
     text = F.col(text_col).cast("string")
-    source = docs.select(number.alias("doc_id"), F.xxhash64(text).alias("code"), text.alias("text"))
+    others = [F.struct(*carried).alias("carried")] if carried else []
+    rows = docs.select(number.alias("doc_id"), F.xxhash64(text).alias("code"), text.alias("text"), *others)
+    source = rows.select("doc_id", "code", "text")
     repeats = repeated_windows(source, window).groupBy("doc_id", "code").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,8 +188,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
                 counts.append(total)
                 removed.append(int(covered.sum()))
             arrays = [batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
-            yield pa.RecordBatch.from_arrays(arrays, names=[id_col, "text", "n_words", "n_removed"])
+            yield pa.RecordBatch.from_arrays([*arrays, *batch.columns[3:]], names=schema.names)
 
-    joined = source.join(repeats, ["doc_id", "code"], "left").select("doc_id", "text", "runs")
-    cut = joined.mapInArrow(run, f"`{id_col}` long, text string, n_words long, n_removed long")
+    joined = rows.join(repeats, ["doc_id", "code"], "left").select("doc_id", "text", "runs", *rows.columns[3:])
+    schema = StructType().add(id_col, "long").add("text", "string").add("n_words", "long").add("n_removed", "long")
+    schema = StructType([*schema, *joined.schema[3:]])
+    cut = joined.mapInArrow(run, schema)
     return cut.withColumn(id_col, F.nullif(F.col(id_col), F.lit(_NO_ID)))

@@ -11,6 +11,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from methylgrid.config import materialize
 from methylgrid.llm.components import connected_components
@@ -41,15 +42,17 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row ``id_col, fingerprint`` per document."""
+    """One row ``id_col, fingerprint`` per document; ids are integers or structs."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], names=[id_col, "fingerprint"])
 
-    source = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    return source.mapInArrow(run, f"`{id_col}` long, fingerprint long")
+    kind = docs.select(id_col).schema[0].dataType
+    kind = kind.simpleString() if isinstance(kind, StructType) else "long"
+    source = docs.select(F.col(id_col).cast(kind), F.col(text_col).cast("string"))
+    return source.mapInArrow(run, f"`{id_col}` {kind}, fingerprint long")
 
 
 def distance(a: str | Column, b: str | Column) -> Column:

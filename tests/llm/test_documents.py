@@ -143,3 +143,33 @@ def test_repeats_with_equal_and_null_ids(spark):
     left = sorted((row.doc_id or 0, row.n_words, row.n_removed) for row in found)
     # The null id comes first, so its passage stays and all later copies go.
     assert left == [(0, 0, 0), (0, 30, 29), (0, 31, 0), (1, 1, 0), (1, 30, 30), (1, 30, 30), (2, 31, 30)]
+
+
+ROWS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def _rows(table):
+    return sorted((tuple(row) for row in table.select("doc_id", "text", "lang").collect()), key=str)
+
+
+def test_one_row_is_left_of_each_group(spark, small_tables):
+    """Copies go whether or not they share an id; another text under the same id stays with its own columns."""
+    # Made-up documents.
+    copy, other = (7, "the same words in every copy", "en", "a", 28), (7, "quite another text lies here", "de", "b", 28)
+    rows = [copy, copy, copy, (9, *copy[1:]), other]
+    docs = spark.createDataFrame(rows, ROWS).repartition(3)
+    assert _rows(jobs.keep_one_of_each_group(spark, docs, small_tables)) == sorted([other[:3], copy[:3]], key=str)
+
+
+def test_repeated_rows_do_not_multiply(spark, small_tables):
+    # Made-up documents.
+    rows = [(7, "a b c", "en", "a", 5)] * 3 + [(7, "d e f", "de", "b", 5)]
+    docs = spark.createDataFrame(rows, ROWS).repartition(3)
+    assert _rows(jobs.cut_repeated_passages(spark, docs, small_tables)) == sorted((row[:3] for row in rows), key=str)
+
+
+def test_only_the_contaminated_text_of_an_id_goes(spark, small_tables):
+    item = spark.read.parquet(f"{small_tables}/benchmark.parquet").where("text is not null").first().text
+    clean = (7, "zzyx " * 40, "en", "a", 200)
+    docs = spark.createDataFrame([(7, item, "en", "a", len(item)), clean], ROWS)
+    assert _rows(jobs.drop_contaminated(spark, docs, small_tables)) == [clean[:3]]
