@@ -96,10 +96,14 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def _known_quality(labels: DataFrame) -> DataFrame:
+    """The labels to learn from: those that aren't held out."""
+    return labels.where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality score of every document, learnt from labels that aren't held out."""
-    labelled = labels.where(~is_held_out()).select("doc_id", F.col("quality").alias("label"))
-    scored = quality.score_quality(docs, labelled)
+    scored = quality.score_quality(docs, _known_quality(labels))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted"))
 
 
@@ -113,8 +117,7 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 def keep_accepted(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    accepted = score_documents(docs, _table(spark, tables, "labels")).where("predicted = 1")
-    return docs.join(accepted, "doc_id", "left_semi").select(docs.columns)
+    return quality.keep_good(docs, _known_quality(_table(spark, tables, "labels")), ACCEPTED_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

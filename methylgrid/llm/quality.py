@@ -124,6 +124,14 @@ def votes(model: Model, shares: np.ndarray) -> np.ndarray:
     return np.where(total > 1e-12, np.clip(share, 0, 1), model.labels.mean())
 
 
+def _scores(model: Model, texts: pa.Array) -> np.ndarray:
+    return votes(model, np.stack([term_shares(words) for words in split_words(texts.to_pylist())]))
+
+
+def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+
+
 def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row ``id_col, score`` per document: how likely its label is 1.
 
@@ -132,14 +140,34 @@ def score_quality(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id",
     or null one does, gets the share of label 1 among the voters; without any
     labelled document every score is 0.5.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    source = _source(docs, id_col, text_col)
     model = source.sparkSession.sparkContext.broadcast(fit(source, labelled))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK):
                 part = batch.slice(start, BLOCK)
-                shares = np.stack([term_shares(words) for words in split_words(part.column(1).to_pylist())])
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(votes(model.value, shares), pa.float64())], names=[id_col, "score"])
+                scores = pa.array(_scores(model.value, part.column(1)), pa.float64())
+                yield pa.RecordBatch.from_arrays([part.column(0), scores], names=[id_col, "score"])
 
     return source.mapInArrow(run, f"`{id_col}` long, score double")
+
+
+def keep_good(
+    docs: DataFrame, labelled: DataFrame, least: float, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns.
+
+    Scores are those of ``score_quality``.  Every row is judged by its own
+    text, so null and repeated ids make no difference.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(fit(_source(docs, id_col, text_col), labelled))
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK):
+                part = batch.slice(start, BLOCK)
+                yield part.filter(pa.array(_scores(model.value, part.column(place)) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

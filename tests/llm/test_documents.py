@@ -173,3 +173,24 @@ def test_only_the_contaminated_text_of_an_id_goes(spark, small_tables):
     clean = (7, "zzyx " * 40, "en", "a", 200)
     docs = spark.createDataFrame([(7, item, "en", "a", len(item)), clean], ROWS)
     assert _rows(jobs.drop_contaminated(spark, docs, small_tables)) == [clean[:3]]
+
+
+def test_stages_judge_documents_without_an_id(spark, small_tables):
+    """A null id neither drops a document nor saves it."""
+    source = spark.read.parquet(f"{small_tables}/documents.parquet")
+    kept = jobs.keep_accepted(spark, source, small_tables)
+    good = kept.orderBy("doc_id").first()
+    bad = source.join(kept, "doc_id", "left_anti").where("text is not null").orderBy("doc_id").first()
+    mixed = source.union(spark.createDataFrame([(None, *row[1:]) for row in (good, bad)], source.schema))
+    accepted = jobs.keep_accepted(spark, mixed, small_tables).where("doc_id is null")
+    assert [row.text for row in accepted.collect()] == [good.text]
+
+    item = spark.read.parquet(f"{small_tables}/benchmark.parquet").where("text is not null").first().text
+    # Made-up documents.
+    passage = " ".join(f"w{i}" for i in range(30))
+    rows = [(None, passage, "en", "a", 0), (None, passage, "en", "a", 0), (3, passage, "en", "a", 0), (None, "x y z", "en", "a", 0)]
+    docs = spark.createDataFrame(rows, ROWS).repartition(2)
+    assert _rows(jobs.keep_one_of_each_group(spark, docs, small_tables)) == [(3, passage, "en"), (None, "x y z", "en")]
+    assert _rows(jobs.cut_repeated_passages(spark, docs, small_tables)) == sorted((row[:3] for row in (*rows[:2], rows[3])), key=str)
+    docs = docs.union(spark.createDataFrame([(None, item, "en", "a", 0)], ROWS))
+    assert _rows(jobs.drop_contaminated(spark, docs, small_tables)) == sorted((row[:3] for row in rows), key=str)
