@@ -22,6 +22,9 @@ INLINE = set(
     "strike strong sub sup time tt u var wbr".split()
 )
 
+# Elements that hold nothing and have no end tag.
+VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+
 # Elements, roles and words of class or id names that mark what surrounds an article.
 SURROUNDING_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu"}
 SURROUNDING_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
@@ -148,7 +151,7 @@ def text_blocks(page: str) -> list[Block]:
             if regions and regions[-1][0] == tag == "p":
                 regions.pop()
             in_main = any(not surrounding for _, _, surrounding in regions)
-            surrounding = _is_surrounding(tag, markup["attributes"], in_main)
+            surrounding = tag not in VOID and _is_surrounding(tag, markup["attributes"], in_main)
             if surrounding or tag in MAIN_TAGS:
                 regions.append([tag, 1, surrounding])
             elif regions and regions[-1][0] == tag:

@@ -76,6 +76,15 @@ def test_page_text(spark):
     assert found == {1: "Title & more\nOne two three.\nFour five\nitem\nother", 2: "", 3: ""}
 
 
+def _article_blocks(page):
+    return [block.text for block in webpage.text_blocks(page) if not block.surrounding]
+
+
+def test_elements_without_end_tag_surround_nothing():
+    page = '<link id="cookie-css"><article><p>One<img class="banner" src=x> two<hr class="ad"><p>three</article><p>four'
+    assert _article_blocks(page) == ["One two", "three", "four"]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "<p>é" * 60
     rows = [(5, "http://a/%41 é\n", long), (3, None, long), (-4, "x", None), (9, "y", ""), (8, "z", "short"), (7, "z", "short"), (6, "w", long + "!")]
