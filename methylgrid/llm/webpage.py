@@ -37,6 +37,8 @@ SURROUNDING_NAMES = set(
 # These mark the head of a page, but the title of an article when inside one.
 HEADERS = {"header", "masthead"}
 MAIN_TAGS = {"article", "main"}
+# Inside an article only these surround by name: headings and paragraphs often have ids made from their text.
+CONTAINERS = set("div section ul ol dl table figure details fieldset".split())
 
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|(?:{DROPPED})\b[^>]*/>|(?P<dropped>{DROPPED})\b[^>]*>.*?(?:</(?P=dropped)\s*>|\Z)"
@@ -111,9 +113,11 @@ def _is_surrounding(tag: str, attributes: str, in_main: bool) -> bool:
     if tag in MAIN_TAGS or tag in ("html", "body") or "=" not in attributes:
         return False
     for name, value in _ATTRIBUTE.findall(attributes):
-        words = set(_NAME.findall(value.lower()))
-        known = SURROUNDING_ROLES if name.lower() == "role" else SURROUNDING_NAMES if in_main else SURROUNDING_NAMES | HEADERS
-        if words & known:
+        name, value = name.lower(), value.lower()
+        if in_main and name != "role":
+            if tag in CONTAINERS and not SURROUNDING_NAMES.isdisjoint(value.strip("\"'").split()):
+                return True
+        elif set(_NAME.findall(value)) & (SURROUNDING_ROLES if name == "role" else SURROUNDING_NAMES | HEADERS):
             return True
     return False
 

@@ -85,6 +85,12 @@ def test_elements_without_end_tag_surround_nothing():
     assert _article_blocks(page) == ["One two", "three", "four"]
 
 
+def test_names_made_from_headings_stay_in_the_article():
+    page = """<article><h2 id="related-work">Related work</h2><section id="social-history"><p id="comment-on-method">One</section>
+    <h2 id=comments>Comments</h2><div class="box ad">Buy</div><section id="comments"><p>Reader</section><p>two</article>"""
+    assert _article_blocks(page) == ["Related work", "One", "Comments", "two"]
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "<p>é" * 60
     rows = [(5, "http://a/%41 é\n", long), (3, None, long), (-4, "x", None), (9, "y", ""), (8, "z", "short"), (7, "z", "short"), (6, "w", long + "!")]
