@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -66,19 +67,28 @@ def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, re
 
 
 def decode_record(data: bytes) -> dict:
-    """The page that :func:`encode_record` stored, or what another writer's record says of one."""
+    """The page that :func:`encode_record` stored, or what another writer's record says of one.
+
+    A response's length and SHA-256 are those of the payload as read; a revisit
+    has no payload, so its headers give them.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = _fields(head)
     block = rest[: int(fields.get("content-length", 0))]
     http, _, payload = block.partition(b"\r\n\r\n")
     revisit = fields.get("warc-type") == "revisit"
+    if fields.get("warc-type") == "response":
+        size, digest = len(payload), hashlib.sha256(payload).hexdigest()
+    else:
+        size = int(_fields(http).get("content-length", len(payload)))
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha256:")
     return {
         "page_id": _page_id(fields.get("warc-record-id", "")),
         "url": unquote(fields["warc-target-uri"]) if "warc-target-uri" in fields else None,
         "record_type": fields.get("warc-type"),
         "refers_to": _page_id(fields.get("warc-refers-to", "")) if revisit else None,
-        "payload_bytes": int(_fields(http).get("content-length", len(payload))),
-        "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:"),
+        "payload_bytes": size,
+        "payload_digest": digest,
         "payload": None if revisit else payload,
     }
 

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -107,6 +108,13 @@ def test_archives_round_trip(spark, scratch_dir):
             assert row.payload is None if page == 5 else bytes(row.payload) == payload
 
 
+def test_reading_reports_the_payload_that_is_there():
+    # Deliberately corrupted for the test: the payload isn't the one that the digest names.
+    record = zlib.decompress(warc.encode_record(1, None, b"short", "0" * 64, None), 31)
+    page = warc.decode_record(record.replace(b"Content-Length: 5\r", b"Content-Length: 9\r"))
+    assert (page["payload_bytes"], page["payload_digest"]) == (5, hashlib.sha256(b"short").hexdigest())
+
+
 def test_conversations_round_trip(spark):
     awkward = ["<", "<%", "<|", "<%|", "%<|%", "<<%|n", "a\nb<%n", "<|im_end|>", "\n", "", "assistant"]
     pairs = list(itertools.product(awkward, awkward))
