@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from methylgrid.config import fresh_path
-from methylgrid.llm import contamination, nearest, pieces, quality, repeats, simhash, tokens, warc, webpage
+from methylgrid.llm import clusters, contamination, nearest, pieces, quality, repeats, shards, simhash, tokens, warc, webpage
 
 CONTAMINATED_SHARE = 20  # a document is contaminated from one hit word in this many
 TOKEN_LIMIT = 512
@@ -16,6 +16,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 REPEAT_WORDS = 20
 ACCEPTED_SCORE = 0.3
+SHARDS = 24
+CLUSTERING_SEED = 1
 TOKEN_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 
@@ -112,6 +114,27 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     return score_documents(_table(spark, tables, "documents"), _table(spark, tables, "labels"))
 
 
+def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Shards of near equal size over all documents, and each document's place in its shard."""
+    placed = shards.shard_by_size(_table(spark, tables, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def cluster_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding, with its distance and that of all vectors together."""
+    order = F.sha2(F.concat_ws(":", F.lit(CLUSTERING_SEED), F.col("vec_id").cast("long")), 256)
+    found = clusters.cluster_vectors(_table(spark, tables, "embeddings"), order)
+    sums = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    total = found.clusters.agg(F.sum("inertia")).first()[0]
+    return found.vectors.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256"
+    )
+
+
 # Stages of the corpus pipeline: each takes the documents that the one before kept.
 
 
