@@ -149,10 +149,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
     Documents without an id come last.  Rows equal in all columns are one document.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.xxhash64(*docs.columns).alias("code"))
-    keyed = docs.withColumn("row_key", key)
+    # The user's columns travel in one, so none clashes with those added here.
+    keyed = docs.select(key.alias("row_key"), "text", F.struct("*").alias("doc"))
     groups = simhash.near_duplicates(keyed, SHINGLE_WORDS, MAX_BITS, id_col="row_key")
     firsts = groups.where("row_key = component_id")
-    return keyed.dropDuplicates(["row_key"]).join(firsts, "row_key", "left_semi").select(docs.columns)
+    return keyed.dropDuplicates(["row_key"]).join(firsts, "row_key", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -167,8 +168,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     found = contamination.find_contamination(docs, _table(spark, tables, "benchmark")).where(is_contaminated())
     # Structs with null fields are equal, so documents without an id match too.
     hit = found.select(F.struct("doc_id", "code").alias("row_key"))
-    keyed = docs.withColumn("row_key", F.struct(F.col("doc_id").cast("long"), contamination.text_code().alias("code")))
-    return keyed.join(hit, "row_key", "left_anti").select(docs.columns)
+    key = F.struct(F.col("doc_id").cast("long"), contamination.text_code().alias("code"))
+    return docs.select(key.alias("row_key"), F.struct("*").alias("doc")).join(hit, "row_key", "left_anti").select("doc.*")
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -17,8 +17,11 @@ QUERY_BLOCK = 1024
 # A node of this many vectors is compared as a whole instead of being split.
 LEAF = 32
 
-# Sums of products below this bound are exact in double precision.
+# Sums of products below these bounds are exact in double precision and in 64-bit numbers.
 _EXACT = float(1 << 52)
+_LONG = float(1 << 62)
+# Stands for the score of a missing row, below all others.
+_NONE = -(1 << 63)
 
 
 class Node(NamedTuple):
@@ -67,10 +70,12 @@ class _Search:
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int):
         self.queries, self.query_ids, self.data, self.data_ids = queries, query_ids, data, data_ids
-        self.scores = np.full((len(queries), k), -np.inf)
         self.rows = np.full((len(queries), k), -1)
         largest = np.abs(queries).max(initial=0) * np.abs(data).max(initial=0) * queries.shape[1]
-        self.exact = largest < _EXACT
+        # Larger numbers than 64-bit ones are slow, but as exact.
+        self.kind = float if largest < _EXACT else np.int64 if largest < _LONG else object
+        self.none = _NONE if self.kind is not object else -10**700
+        self.scores = np.full((len(queries), k), self.none, object if self.kind is object else np.int64)
 
     def visit(self, query: Node, node: Node) -> None:
         """Compare two nodes, the most promising pairs of their children first."""
@@ -85,23 +90,26 @@ class _Search:
                 self.visit(*pair)
 
     def _compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
-        if self.exact:
-            scores = self.queries[queries] @ self.data[rows].T
-        else:
-            scores = (self.queries[queries].astype(np.int64) @ self.data[rows].T.astype(np.int64)).astype(float)
-        scores[self.query_ids[queries][:, None] == self.data_ids[rows]] = -np.inf
+        scores = (self._numbers(self.queries[queries]) @ self._numbers(self.data[rows]).T).astype(self.scores.dtype)
+        scores[self.query_ids[queries][:, None] == self.data_ids[rows]] = self.none
         useful = (scores >= self.scores[queries, -1:]).any(0)
         scores = np.concatenate((self.scores[queries], scores[:, useful]), 1)
         rows = np.concatenate((self.rows[queries], np.broadcast_to(rows[useful], (len(queries), useful.sum()))), 1)
-        best = np.lexsort((self.data_ids[rows], -scores), axis=1)[:, : self.scores.shape[1]]
+        # The complement puts high scores first and, unlike the negative, always fits.
+        best = np.lexsort((self.data_ids[rows], ~scores), axis=1)[:, : self.scores.shape[1]]
         self.scores[queries] = np.take_along_axis(scores, best, 1)
         self.rows[queries] = np.take_along_axis(rows, best, 1)
 
 
+    def _numbers(self, vectors: np.ndarray) -> np.ndarray:
+        """Whole numbers in the type that keeps their products exact."""
+        return np.vectorize(int, otypes=[object])(vectors) if self.kind is object else vectors.astype(self.kind)
+
+
 def _bound(query: Node, node: Node) -> float:
     """No inner product between the two balls is larger (a margin covers rounding)."""
     reach = query.radius * node.norm + node.radius * query.norm + query.radius * node.radius
-    return (float(query.centre @ node.centre) + reach) * (1 + 1e-9) + 1e-6 if reach else np.inf
+    return float(query.centre @ node.centre) + reach + 1e-9 * (query.norm * node.norm + reach) + 1e-6 if reach else np.inf
 
 
 def search_block(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> Iterator[tuple[int, int, int]]:
@@ -111,8 +119,8 @@ def search_block(queries: pd.DataFrame, data: pd.DataFrame, k: int) -> Iterator[
     search.visit(*map(cover_tree, sides))
     for number, (rows, scores) in enumerate(zip(search.rows, search.scores)):
         for row, score in zip(rows.tolist(), scores.tolist()):
-            if score > -np.inf:
-                yield int(search.query_ids[number]), int(search.data_ids[row]), int(score)
+            if score != search.none:
+                yield int(search.query_ids[number]), int(search.data_ids[row]), score
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -123,6 +131,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_
     smaller id, and a query never finds rows of its own id.  Vectors that are
     null, empty or hold a null or non-finite component take no part; vectors
     are compared with those of equal length only.  Repeated rows count once.
+    Scores are exact; one of the best that no 64-bit number holds raises an error.
 
     Both sides are cut into blocks of bounded size by a hash of their rows,
     and each task searches one pair of blocks.  What is shuffled is the data

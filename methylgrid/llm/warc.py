@@ -43,17 +43,17 @@ def choose_originals(pages: DataFrame, id_col: str = "page_id", html_col: str =
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     shared = rows.where(F.octet_length("payload") >= MIN_SHARED_BYTES).groupBy("digest")
     shared = shared.agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    refers_to = F.when(F.col("original") != F.col("page_id"), F.col("original"))
+    refers_to = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
     return rows.join(shared, "digest", "left").select("page_id", "url", "payload", "digest", refers_to.alias("refers_to"))
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def encode_record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One page as a gzip member: a response, or a revisit that names the response with its payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{_RECORD_ID}{page_id}>",
+        "WARC-Record-ID": f"<{_RECORD_ID}{'' if page_id is None else page_id}>",
         "WARC-Target-URI": None if url is None else quote(url, _URL_SAFE.replace("%", "")),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Refers-To": None if refers_to is None else f"<{_RECORD_ID}{refers_to}>",
@@ -94,9 +94,9 @@ def decode_record(data: bytes) -> dict:
 
 
 def _page_id(record_id: str) -> int | None:
-    """The page id in one of our record ids; other writers' ids have none."""
-    _, found, number = record_id.strip("<>").partition(_RECORD_ID)
-    return int(number) if found else None
+    """The page id in one of our record ids; other writers' ids and those of pages without an id have none."""
+    number = record_id.strip("<>").partition(_RECORD_ID)[2]
+    return int(number) if number else None
 
 
 def _fields(head: bytes) -> dict[str, str]:

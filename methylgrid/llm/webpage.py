@@ -25,7 +25,7 @@ INLINE = set(
 # Elements that hold nothing and have no end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
-# Elements, roles and words of class or id names that mark what surrounds an article.
+# Elements, roles and class or id names that mark what surrounds an article.
 SURROUNDING_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu"}
 SURROUNDING_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"}
 SURROUNDING_NAMES = set(
@@ -34,6 +34,14 @@ SURROUNDING_NAMES = set(
     "pager pagination popup promo promoted promotion recommended related replies respond share sharing sidebar signup "
     "skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+# Names may combine these words with the ones above, as in site-footer or comment-list; any other word ends the match.
+NAME_PARTS = set(
+    "area articles bar block body bottom box button buttons container content global group icons inner item items left link "
+    "links list main message outer page panel post posts primary right secondary section site text top wrap wrapper".split()
+)
+# Reader comments may be longer than the article; other marked regions that hold most of a page's text are wrappers.
+COMMENTS = set("comment comments disqus replies respond".split())
+WRAPPER_SHARE = 0.6
 # These mark the head of a page, but the title of an article when inside one.
 HEADERS = {"header", "masthead"}
 MAIN_TAGS = {"article", "main"}
@@ -46,7 +54,7 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-_NAME = re.compile(r"[a-z]+")
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Labelled blocks to learn from: inside an article element, inside surrounding markup, then word count and share
 # of linked words of the block itself, the one before and the one after; last, whether it belongs to the article.
@@ -59,6 +67,16 @@ LABELLED_BLOCKS = [
     (1, 0, 35, 0.2, 2, 0.0, 14, 0.0, 1),
     (1, 0, 4, 0.0, 90, 0.0, 10, 0.0, 1),
     (1, 0, 140, 0.0, 0, 0.0, 0, 0.0, 1),
+    (1, 0, 2, 0.0, 2, 1.0, 43, 0.0, 1),
+    (1, 0, 3, 0.0, 4, 0.0, 3, 0.0, 1),
+    (1, 0, 2, 1.0, 3, 1.0, 2, 1.0, 1),
+    (1, 0, 5, 1.0, 6, 0.0, 5, 1.0, 1),
+    (1, 0, 6, 0.0, 9, 0.0, 0, 0.0, 1),
+    (1, 0, 10, 0.8, 14, 0.9, 7, 0.0, 1),
+    (1, 0, 8, 0.0, 3, 1.0, 2, 0.0, 1),
+    (1, 0, 30, 0.0, 5, 1.0, 0, 0.0, 1),
+    (1, 0, 4, 0.0, 2, 0.9, 3, 1.0, 1),
+    (1, 0, 1, 1.0, 7, 0.6, 1, 0.0, 1),
     (1, 1, 14, 0.0, 80, 0.0, 60, 0.0, 0),
     (1, 1, 5, 1.0, 50, 0.0, 6, 1.0, 0),
     (1, 1, 45, 0.0, 90, 0.0, 30, 0.0, 0),
@@ -77,6 +95,8 @@ LABELLED_BLOCKS = [
     (0, 0, 25, 0.0, 40, 0.0, 33, 0.0, 1),
     (0, 0, 8, 0.0, 3, 1.0, 95, 0.0, 1),
     (0, 0, 3, 0.0, 40, 0.0, 55, 0.0, 1),
+    (0, 0, 2, 0.0, 2, 1.0, 43, 0.0, 1),
+    (0, 0, 7, 0.0, 1, 1.0, 26, 0.0, 1),
     (0, 0, 6, 0.0, 30, 0.0, 28, 0.0, 1),
     (0, 0, 55, 0.0, 3, 0.0, 4, 1.0, 1),
     (0, 0, 28, 0.3, 60, 0.0, 5, 1.0, 1),
@@ -89,17 +109,35 @@ LABELLED_BLOCKS = [
     (0, 0, 7, 0.0, 12, 0.8, 0, 0.0, 0),
     (0, 0, 5, 0.0, 4, 1.0, 3, 1.0, 0),
     (0, 0, 9, 0.0, 6, 0.0, 0, 0.0, 0),
+    (0, 0, 9, 0.0, 48, 0.0, 0, 0.0, 1),
+    (0, 0, 5, 0.0, 62, 0.0, 0, 0.0, 1),
+    (0, 0, 12, 0.0, 30, 0.0, 0, 0.0, 1),
 ]
 
 
+@dataclass(eq=False)
+class Region:
+    """An open or closed element that matters: an article's own, or one that may surround it."""
+
+    tag: str
+    names: set[str] | None  # what marks it as surrounding; None for the article's own elements
+    depth: int = 1  # open elements of this tag inside it, itself included
+    words: int = 0  # unlinked words inside
+    holds_main: bool = False
+
+
 @dataclass
 class Block:
     """A stretch of text between block-level tags."""
 
-    in_main: bool
-    surrounding: bool
+    regions: list[Region]
     parts: list[str] = field(default_factory=list)
     linked: int = 0
+    surrounding: bool = False
+
+    @property
+    def in_main(self) -> bool:
+        return any(region.names is None for region in self.regions)
 
     def close(self) -> Block | None:
         self.text = " ".join("".join(self.parts).split())
@@ -107,26 +145,36 @@ class Block:
         return self if self.text else None
 
 
-def _is_surrounding(tag: str, attributes: str, in_main: bool) -> bool:
+def _surrounding_names(tag: str, attributes: str, in_main: bool) -> set[str]:
+    """What marks an element as surrounding the article; nothing for most elements."""
     if tag in SURROUNDING_TAGS or (tag in HEADERS and not in_main):
-        return True
+        return {tag}
     if tag in MAIN_TAGS or tag in ("html", "body") or "=" not in attributes:
+        return set()
+    marks = SURROUNDING_NAMES if in_main else SURROUNDING_NAMES | HEADERS
+    for kind, value in _ATTRIBUTE.findall(attributes):
+        for name in value.strip("\"'").split():
+            words = {word.lower() for word in _NAME.findall(name)}
+            if kind.lower() == "role":
+                if not in_main and name.lower() in SURROUNDING_ROLES:
+                    return {name.lower()}
+            elif (not in_main or tag in CONTAINERS) and words & marks and words <= marks | NAME_PARTS:
+                return words & marks
+    return set()
+
+
+def _is_wrapper(region: Region, total: int, has_main: bool) -> bool:
+    """Whether a marked region holds the article instead of lying beside it."""
+    if region.names & COMMENTS or region.words <= WRAPPER_SHARE * total:
         return False
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name, value = name.lower(), value.lower()
-        if in_main and name != "role":
-            if tag in CONTAINERS and not SURROUNDING_NAMES.isdisjoint(value.strip("\"'").split()):
-                return True
-        elif set(_NAME.findall(value)) & (SURROUNDING_ROLES if name == "role" else SURROUNDING_NAMES | HEADERS):
-            return True
-    return False
+    return region.holds_main or not has_main
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, with white space collapsed and references decoded."""
     blocks: list[Block | None] = []
-    regions: list[list] = []  # open elements that matter: tag, open elements of that tag, is surrounding
-    block, links, position = Block(False, False), 0, 0
+    regions: list[Region] = []  # open ones
+    block, links, position = Block([]), 0, 0
 
     def add(text: str) -> None:
         if text:
@@ -146,27 +194,37 @@ def text_blocks(page: str) -> list[Block]:
             block.parts.append(" ")
         if markup["end"]:
             for place in range(len(regions) - 1, -1, -1):
-                if regions[place][0] == tag:
-                    regions[place][1] -= 1
-                    if not regions[place][1]:
+                if regions[place].tag == tag:
+                    regions[place].depth -= 1
+                    if not regions[place].depth:
                         del regions[place:]
                     break
         elif not markup["attributes"].endswith("/"):
-            if regions and regions[-1][0] == tag == "p":
+            if regions and regions[-1].tag == tag == "p":
                 regions.pop()
-            in_main = any(not surrounding for _, _, surrounding in regions)
-            surrounding = tag not in VOID and _is_surrounding(tag, markup["attributes"], in_main)
-            if surrounding or tag in MAIN_TAGS:
-                regions.append([tag, 1, surrounding])
-            elif regions and regions[-1][0] == tag:
-                regions[-1][1] += 1
-        if tag not in INLINE or (regions and regions[-1][2]) != block.surrounding:
+            in_main = any(region.names is None for region in regions)
+            names = set() if tag in VOID else _surrounding_names(tag, markup["attributes"], in_main)
+            if names or tag in MAIN_TAGS:
+                for region in () if names else regions:
+                    region.holds_main = True
+                regions.append(Region(tag, names or None))
+            elif regions and regions[-1].tag == tag:
+                regions[-1].depth += 1
+        if tag not in INLINE or regions != block.regions:
             blocks.append(block.close())
             links = links if tag in INLINE else 0
-            block = Block(any(not r[2] for r in regions), any(r[2] for r in regions))
+            block = Block(list(regions))
     add(page[position:])
     blocks.append(block.close())
-    return [block for block in blocks if block]
+    found = [block for block in blocks if block]
+    for block in found:
+        for region in block.regions:
+            region.words += max(0, block.words - block.linked)
+    total = sum(max(0, block.words - block.linked) for block in found)
+    has_main = any(block.in_main for block in found)
+    for block in found:
+        block.surrounding = any(region.names and not _is_wrapper(region, total, has_main) for region in block.regions)
+    return found
 
 
 def features(blocks: list[Block]) -> Iterator[tuple]:
@@ -206,7 +264,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     """Add the main text of every page: returns ``id_col, url, text``.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles and reader comments are left out.  A null or empty page, or one
+    styles and reader comments are left out.  They are told by elements, roles
+    and whole names; a marked region that holds most of the page's text, as a
+    form around the whole page does, is no such surrounding.  A null or empty page, or one
     without an article, has an empty text; repeated rows are each returned.
     """
     tree = train_tree(pages.sparkSession)

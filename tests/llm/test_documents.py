@@ -161,6 +161,20 @@ def test_one_row_is_left_of_each_group(spark, small_tables):
     assert _rows(jobs.keep_one_of_each_group(spark, docs, small_tables)) == sorted([other[:3], copy[:3]], key=str)
 
 
+def test_stages_keep_columns_with_clashing_names(spark, small_tables):
+    """Columns of the user's come back as they were, whatever the stages call their own."""
+    names = ["row_key", "doc", "code", "runs", "carried", "label", "score", "fingerprint", "n_words", "items", "hit"]
+    # Made-up documents.
+    rows = [(i, f"some words that differ {i} times " * (i + 1), "en", "a", 9, *(f"{name} {i}" for name in names)) for i in range(3)]
+    docs = spark.createDataFrame(rows, f"{ROWS}, " + ", ".join(f"{name} string" for name in names))
+    for stage in (jobs.keep_accepted, jobs.keep_one_of_each_group, jobs.cut_repeated_passages, jobs.drop_contaminated):
+        kept = stage(spark, docs, small_tables)
+        assert kept.columns == docs.columns
+        for row in kept.collect():
+            assert [row[name] for name in names] == [f"{name} {row.doc_id}" for name in names]
+        assert stage is jobs.keep_accepted or kept.count() == 3
+
+
 def test_repeated_rows_do_not_multiply(spark, small_tables):
     # Made-up documents.
     rows = [(7, "a b c", "en", "a", 5)] * 3 + [(7, "d e f", "de", "b", 5)]

@@ -92,15 +92,50 @@ def test_names_made_from_headings_stay_in_the_article():
     assert _article_blocks(page) == ["Related work", "One", "Comments", "two"]
 
 
+# Made-up pages: the article's lines are numbered, everything else says "out".
+STORY = "<h1>1 Title</h1><p>2 {0}</p><p>3 {0}</p><p>4 The end.</p>".format("a long sentence of the article that goes on for quite a few words " * 3)
+OUT = '<nav><a href="/">out</a> <a href="/b">out</a></nav>'
+LAYOUTS = {
+    "article in a wrapper named after its sidebar": f'<body>{OUT}<div class="site has-sidebar"><article>{STORY}</article><div class="sidebar">out</div></div>',
+    "article below a fixed header": f'<body><div class="header-fixed"><header>out</header><article>{STORY}</article></div><footer>out</footer>',
+    "form around the whole page": f'<body><form id="aspnetForm"><div id="topNav">out</div><article>{STORY}</article><div class="site-footer">out</div></form>',
+    "form around a page without an article element": f'<body><form>{OUT}<div id="content">{STORY}</div><div id="footer">out</div></form>',
+    "plain divisions": f'<body><div id="header"><a href="/">out</a></div><div id="main">{STORY}</div><div id="cookie-banner">out we use cookies</div>',
+    "wrapper with the name of a layout": f'<body><div class="sidebar-left">{OUT}<div class="post">{STORY}</div><aside>out</aside></div>',
+    "comments longer than the article": f'<body><div class="post">{STORY}</div><div id="comments"><p>{"out of place words " * 200}</p></div>',
+    "comments that are articles": f'<body><main><article>{STORY}</article><section class="comment-list"><article><p>out</p></article></section></main>',
+    "body alone": f"<body>{OUT}{STORY}<footer>&copy; out</footer>",
+    "notice and search by role": f'<body><div role="search">out</div><div role="alert">out</div><main>{STORY}</main><div role="contentinfo">out</div>',
+    "ids made from headings": f'<body><section id="social-history">{STORY}</section><div class="share-buttons">out</div>',
+    "no markup but paragraphs": STORY,
+}
+
+
+def test_articles_of_many_layouts(spark):
+    tree = webpage.train_tree(spark)
+    for name, page in LAYOUTS.items():
+        lines = webpage.main_text(page, tree).split("\n")
+        assert [line.split()[0] for line in lines] == ["1", "2", "3", "4"], name
+
+
+def test_nothing_of_an_article_is_dropped(spark):
+    """Whatever their size and links, blocks inside an article stay and those of its surroundings go."""
+    tree = webpage.train_tree(spark)
+    sizes = list(itertools.product([1, 4, 8, 30, 200], [0.0, 0.4, 0.8, 1.0]))
+    for values in itertools.product(sizes, repeat=3):
+        flat = tuple(itertools.chain(*values))
+        assert webpage.belongs(tree, (1.0, 0.0, *flat)) and not webpage.belongs(tree, (1.0, 1.0, *flat))
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "<p>é" * 60
     rows = [(5, "http://a/%41 é\n", long), (3, None, long), (-4, "x", None), (9, "y", ""), (8, "z", "short"), (7, "z", "short"), (6, "w", long + "!")]
     rows += [(100 + i, "u", f"{i} " * 2000) for i in range(50)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    pages = spark.createDataFrame(rows + [(None, "n", long)], "page_id long, url string, html string").repartition(3)
     archives = warc.write_archives(warc.choose_originals(pages), f"file://{scratch_dir}/warc")
     for split in (warc.SPLIT_BYTES, 700):
         found = {row.page_id: row for row in warc.read_archives(archives, f"file://{scratch_dir}", split).collect()}
-        assert len(found) == len(rows)
+        assert len(found) == len(rows) + 1 and (found[None].url, found[None].refers_to) == ("n", 3)
         for page, url, html in rows:
             row, payload = found[page], (html or "").encode()
             assert (row.url, row.payload_bytes, row.payload_digest) == (url, len(payload), hashlib.sha256(payload).hexdigest())
@@ -154,6 +189,21 @@ def test_search_matches_all_products(spark, monkeypatch):
     assert {tuple(row) for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("asked, held", [(10**5, 10**6), (10**6, 10**6), (3, 10**11)])
+def test_scores_of_large_values_are_exact(spark, asked, held):
+    """Products that a double can't hold, and sums that might not fit a 64-bit number."""
+    source = random.Random(asked)
+    rows = [(i, [float(source.randrange(-n, n)) for n in [held if i % 10 else asked] * 4]) for i in range(80)]
+    found = nearest.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, 5)
+    whole = {i: [int(x * 1024) for x in vector] for i, vector in rows}
+    expected = set()
+    for query in range(0, 80, 10):
+        best = sorted((-sum(a * b for a, b in zip(whole[query], vector)), i) for i, vector in whole.items() if i != query)[:5]
+        expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
+    assert {tuple(row) for row in found.collect()} == expected
+    assert max(row[3] for row in expected) > 1 << 53
+
+
 def test_cover_tree_prunes_far_clusters():
     source = np.random.default_rng(2)
     centres = source.normal(size=(20, 4)) * 1000
