@@ -7,7 +7,7 @@ consecutive observations of a sample are linked with a bucketed previous/next
 search (``with_previous_next``).  The sites a sample did not observe are then
 exactly the numbers strictly between two consecutive observations (or before
 the first, after the last, or all of them for a sample with none).  Those
-number ranges are exploded and joined back to the grid by number, so every
+number ranges are joined to blocks of packed sites and cut out of them, so every
 grid row is produced once, carrying its nearest observations on both sides.
 A neighbour on another chromosome does not count.
 """
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from methylgrid.config import materialize
 from methylgrid.functions.ordered import with_previous_next
 
-# Site numbers per exploded chunk; longer ranges are spread over tasks first.
-CHUNK_SITES = 4096
+# Sites packed into one row; a longer range has a part for each block it touches.
+BLOCK_SITES = 1024
 
 NEIGHBOUR_COLUMNS = [
     "sample_id",
@@ -61,21 +61,23 @@ def _same_chr(neighbour: str, chr_col: Column) -> Column:
     return F.col(neighbour).isNotNull() & (F.col(f"{neighbour}.chr") == chr_col)
 
 
-def _explode_ranges(ranges: DataFrame) -> DataFrame:
-    """One row per site number in ``[lo, hi]`` of each range, long ranges spread first."""
-    short = ranges.where(F.col("hi") - F.col("lo") < CHUNK_SITES)
-    long = ranges.where(F.col("hi") - F.col("lo") >= CHUNK_SITES)
-    first = F.floor(F.col("lo") / CHUNK_SITES).cast("long")
-    last = F.floor(F.col("hi") / CHUNK_SITES).cast("long")
-    chunks = (
-        long.withColumn("_c", F.explode(F.sequence(first, last)))
-        .withColumn("lo", F.greatest("lo", F.col("_c") * CHUNK_SITES))
-        .withColumn("hi", F.least("hi", F.col("_c") * CHUNK_SITES + (CHUNK_SITES - 1)))
-        .repartition("sample_id", "_c")
-        .drop("_c")
-    )
-    both = short.unionByName(chunks)
-    return both.withColumn("site_idx", F.explode(F.sequence("lo", "hi"))).drop("lo", "hi")
+def sites_in_ranges(ranges: DataFrame, indexed_grid: DataFrame) -> DataFrame:
+    """One row per site in ``[lo, hi]`` of each range, with the site's columns and the range's others.
+
+    The grid is packed into blocks of consecutive sites, so what is shuffled
+    is one row per range and block, not one per site; each range's sites are
+    then cut out of its blocks.
+    """
+    site = F.struct("site_idx", *(name for name in indexed_grid.columns if name != "site_idx"))
+    block = F.floor(F.col("site_idx") / BLOCK_SITES).alias("_block")
+    packed = indexed_grid.groupBy(block).agg(F.array_sort(F.collect_list(site)).alias("_sites"))
+    touched = F.explode(F.sequence(F.floor(F.col("lo") / BLOCK_SITES), F.floor(F.col("hi") / BLOCK_SITES)))
+    parts = ranges.withColumn("_block", touched)
+    first = F.greatest(F.col("lo") - F.col("_block") * BLOCK_SITES, F.lit(0))
+    last = F.least(F.col("hi") - F.col("_block") * BLOCK_SITES, F.lit(BLOCK_SITES - 1))
+    cut = F.slice("_sites", (first + 1).cast("int"), (last - first + 1).cast("int"))
+    others = [name for name in ranges.columns if name not in ("lo", "hi")]
+    return parts.join(packed, "_block").select(*others, F.inline(cut))
 
 
 def missing_ranges(
@@ -168,7 +170,7 @@ def nearest_neighbours(
     )
 
     ranges = missing_ranges(linked, samples, n_sites, max_distance)
-    holes = _explode_ranges(ranges).join(indexed_grid, "site_idx")
+    holes = sites_in_ranges(ranges, indexed_grid)
     if nullable_avg:
         unknown = on_grid.where(F.col("avg").isNull()).select("sample_id", "site_idx", "strand")
         holes = holes.join(unknown, ["sample_id", "site_idx"], "left")
@@ -250,9 +252,7 @@ def missing_runs(
     if linked is None:
         linked = linked_observations(observed, indexed_grid)
     ranges = missing_ranges(linked, samples, n_sites, 0)
-    sites = _explode_ranges(ranges.select("sample_id", "lo", "hi", F.col("lo").alias("_run"))).join(
-        indexed_grid, "site_idx"
-    )
+    sites = sites_in_ranges(ranges.select("sample_id", "lo", "hi", F.col("lo").alias("_run")), indexed_grid)
     runs = sites.groupBy("sample_id", "_run", "chr").agg(
         F.min("start").alias("first_start"),
         F.max("start").alias("last_start"),

@@ -62,6 +62,7 @@ class Cohort:
         self.blacklist = blacklist
         self.settings = settings
         self.derived: dict = {}
+        self.keeps_rejects = False
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **settings) -> "Cohort":
@@ -83,6 +84,11 @@ class Cohort:
         blacklist = cat.read_blacklist(spark, blacklist_path) if blacklist_path else None
         return cls(spark, landing.read_call_files(spark, s.folder), cat.read_catalogue(spark, catalogue_path), blacklist, s)
 
+    def keeping_rejects(self) -> "Cohort":
+        """This run, which then stores its parsed lines for those who ask for the rejected ones."""
+        self.keeps_rejects = True
+        return self
+
     def with_settings(self, **changes) -> "Cohort":
         """The same inputs under other settings."""
         return Cohort(self.spark, self.raw_lines, self.catalogue, self.blacklist, replace(self.settings, **changes))
@@ -114,10 +120,20 @@ class Cohort:
         """``sample_id`` of every selected call file, observed or not."""
         return landing.sample_ids(self.lines, self.settings.folder)
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        """Every data line of the current deliveries, parsed.
+
+        A run that also reports the lines it can't read stores them first, so that it reads and
+        parses the text once.
+        """
+        parsed = landing.parsed_lines(self.lines, self.settings.folder, self.settings.skip_first_line)
+        return landing.stage_parsed(parsed, config.fresh_path(self.spark, "parsed-lines")) if self.keeps_rejects else parsed
+
     @cached_property
     def calls(self) -> DataFrame:
         """Parsed calls of the current deliveries."""
-        return landing.parse_calls(self.lines, self.settings.folder, self.settings.skip_first_line)
+        return landing.calls_of(self.parsed).select(*landing.CALL_COLUMNS)
 
     @cached_property
     def sites(self) -> DataFrame:

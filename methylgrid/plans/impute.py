@@ -9,7 +9,7 @@ from methylgrid import config
 from methylgrid.operators import grid, interpolate, similarity
 from methylgrid.plans.cohort import Cohort
 from methylgrid.plans.ingest import store_quarantine
-from methylgrid.sources import sinks
+from methylgrid.sources import landing, sinks
 
 # Distance limits compared by the sweep.
 SWEEP_DISTANCES = (250, 500, 1000, 2000, 5000)
@@ -23,7 +23,7 @@ def write_results(run: Cohort, result: DataFrame, output_dir: str | None, kind:
     if not samples:
         raise ValueError(f"no call file found in {run.settings.folder}")
     sinks.write_sample_files(result, folder, samples)
-    store_quarantine(run.spark, run.lines, f"{folder}/_quarantine", run.settings.folder, run.settings.skip_first_line)
+    store_quarantine(landing.rejects_of(run.parsed), run.samples, f"{folder}/_quarantine")
     return result
 
 
@@ -41,10 +41,9 @@ def impute_cohort(
     ``imputed_<sample>.bed`` per sample unless ``write_files`` is false.
     """
     run = Cohort.from_tables(spark, tables_dir, **settings)
-    result = run.fast_result()
     if not write_files:
-        return result
-    return write_results(run, result, output_dir, "fast-results")
+        return run.fast_result()
+    return write_results(run.keeping_rejects(), run.fast_result(), output_dir, "fast-results")
 
 
 def impute_call_folder(
@@ -61,7 +60,7 @@ def impute_call_folder(
     then ends in the quarantine table.
     """
     run = Cohort.from_files(spark, call_folder, catalogue_path, blacklist_path, **settings)
-    return write_results(run, run.fast_result(), output_dir, "folder-results")
+    return write_results(run.keeping_rejects(), run.fast_result(), output_dir, "folder-results")
 
 
 def impute_cohort_fast(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,7 +134,7 @@ def gate_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_sample_beds(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the default run as one file per sample and report what each file holds."""
     run = Cohort.from_tables(spark, tables_dir)
-    result = write_results(run, run.fast_result(), output_dir, "exports")
+    result = write_results(run.keeping_rejects(), run.fast_result(), output_dir, "exports")
     return sinks.file_report(result, run.samples)
 
 

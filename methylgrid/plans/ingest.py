@@ -40,12 +40,10 @@ def select_call_files(
     return landing.select_call_files(_lines(spark, tables_dir), pattern, folder)
 
 
-def store_quarantine(
-    spark: SparkSession, lines: DataFrame, path: str, folder: str = config.CALL_FOLDER, skip_first: bool = True
-) -> DataFrame:
-    """Keep the unreadable lines of the current call files as a table, and return it."""
-    tables.replace_samples(landing.quarantine_bad_lines(lines, folder, skip_first), path, landing.sample_ids(lines, folder))
-    return tables.read_table(spark, path, tables.QUARANTINE_SCHEMA)
+def store_quarantine(rejects: DataFrame, samples: DataFrame, path: str) -> DataFrame:
+    """Keep the unreadable lines of the given samples' call files as a table, and return it."""
+    tables.replace_samples(rejects, path, samples)
+    return tables.read_table(rejects.sparkSession, path, tables.QUARANTINE_SCHEMA)
 
 
 def quarantine_bad_lines(
@@ -53,7 +51,8 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Write lines of current call files that cannot be read as calls to a table, with the reason."""
     path = path or config.fresh_path(spark, "quarantine")
-    return store_quarantine(spark, _lines(spark, tables_dir), path, folder)
+    lines = _lines(spark, tables_dir)
+    return store_quarantine(landing.quarantine_bad_lines(lines, folder), landing.sample_ids(lines, folder), path)
 
 
 def ingest_call_files(
@@ -72,8 +71,10 @@ def ingest_call_files(
     base = config.source_folder(spark, "ingest", table_path(tables_dir, "bed_lines"))
     calls_path = calls_path or f"{base}/calls"
     lines = _lines(spark, tables_dir)
-    tables.replace_samples(landing.parse_calls(lines, folder), calls_path, landing.sample_ids(lines, folder))
-    store_quarantine(spark, lines, quarantine_path or f"{base}/quarantine", folder)
+    samples = landing.sample_ids(lines, folder)
+    parsed = landing.stage_parsed(landing.parsed_lines(lines, folder), config.fresh_path(spark, "parsed-lines"))
+    tables.replace_samples(landing.calls_of(parsed).select(*landing.CALL_COLUMNS), calls_path, samples)
+    store_quarantine(landing.rejects_of(parsed), samples, quarantine_path or f"{base}/quarantine")
     return tables.read_table(spark, calls_path, tables.CALLS_SCHEMA)
 
 

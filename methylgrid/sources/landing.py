@@ -202,17 +202,39 @@ def keep_last_repeat(calls: DataFrame, extra_keys: tuple[str, ...] = ()) -> Data
 
 def valid_calls(lines: DataFrame, extra_keys: tuple[str, ...] = (), skip_first: bool = True) -> DataFrame:
     """Valid data lines of the given rows, after the repeat rule."""
-    parsed = with_fields(data_lines(lines, skip_first))
+    return calls_of(with_fields(data_lines(lines, skip_first)), extra_keys)
+
+
+def calls_of(parsed: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """The calls among parsed lines, after the repeat rule."""
     return keep_last_repeat(parsed.where(F.col("reason").isNull()), extra_keys)
 
 
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """The lines among parsed ones that are no valid call; repeated identical rows give one row."""
+    bad = parsed.where(F.col("reason").isNotNull())
+    return bad.select("file_path", "line_no", "sample_id", "reason", "line").dropDuplicates(["file_path", "line_no"])
+
+
+def parsed_lines(lines: DataFrame, folder: str = CALL_FOLDER, skip_first: bool = True) -> DataFrame:
+    """Every data line of the current call files with its typed fields, or the reason why it has none."""
+    return with_fields(data_lines(current_call_lines(lines, folder), skip_first))
+
+
+def stage_parsed(parsed: DataFrame, path: str) -> DataFrame:
+    """Store parsed lines once for all readers; the text is kept of rejected lines only."""
+    text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    parsed.select("reason", text, *CALL_COLUMNS).write.parquet(path)
+    return parsed.sparkSession.read.parquet(path)
+
+
 def parse_calls(lines: DataFrame, folder: str = CALL_FOLDER, skip_first: bool = True) -> DataFrame:
     """Typed per-sample calls of the current call files, one row per valid line.
 
     Columns ``sample_id, chr, start, end, strand, coverage, percent, file_path,
     line_no``; key ``(sample_id, chr, start, strand)``.
     """
-    return valid_calls(current_call_lines(lines, folder), skip_first=skip_first).select(*CALL_COLUMNS)
+    return calls_of(parsed_lines(lines, folder, skip_first)).select(*CALL_COLUMNS)
 
 
 def quarantine_bad_lines(lines: DataFrame, folder: str = CALL_FOLDER, skip_first: bool = True) -> DataFrame:
@@ -221,11 +243,7 @@ def quarantine_bad_lines(lines: DataFrame, folder: str = CALL_FOLDER, skip_first
     Columns ``file_path, line_no, sample_id, reason, line`` (the stored text,
     untrimmed).  Repeated identical rows give one row.
     """
-    parsed = with_fields(data_lines(current_call_lines(lines, folder), skip_first))
-    bad = parsed.where(F.col("reason").isNotNull())
-    return bad.select("file_path", "line_no", "sample_id", "reason", "line").dropDuplicates(
-        ["file_path", "line_no"]
-    )
+    return rejects_of(parsed_lines(lines, folder, skip_first))
 
 
 def sample_ids(lines: DataFrame, folder: str = CALL_FOLDER) -> DataFrame:
