@@ -3,12 +3,10 @@
 The quantile of ``n`` values at ``q`` is the value at 0-based index
 ``round((n - 1) * q)`` of the ascending order, an exact half rounding up.
 Spark's ``percentile`` gathers each group's values in one buffer and
-``percentile_disc`` uses another rank rule, so the rank is found by radix
-selection instead: count the values per coarse key, locate the key that holds
-the target rank with a running sum over the (few) keys of a group, keep only
-that key's values and repeat with a finer key.  Every step is a partial
-aggregation plus a window over a bounded number of keys, so one group may hold
-any share of the rows.
+``percentile_disc`` uses another rank rule.  Here a mergeable sketch first
+brackets the wanted rank between two values; then one exact pass counts what
+lies below the bracket and ranks only the distinct values inside it.  Both
+passes are partial aggregations, so one group may hold any share of the rows.
 """
 
 from __future__ import annotations
@@ -21,6 +19,11 @@ from pyspark.sql import functions as F
 
 from methylgrid.config import materialize
 
+# Sketched ranks are off by at most this share of a group's rows.
+SKETCH_ERROR = 1e-4
+# Groups up to this size are ranked whole.
+SMALL_GROUP = 20_000
+
 
 def rank_index(n_col: str, q: float) -> Column:
     """``round((n - 1) * q)`` in exact decimal arithmetic, halves rounding up."""
@@ -29,87 +32,40 @@ def rank_index(n_col: str, q: float) -> Column:
     return F.expr(f"cast((({n_col} - 1) * {2 * num} + {den}) div {2 * den} as bigint)")
 
 
-def integer_levels(v: Column) -> list[Column]:
-    """Radix keys for non-negative integers: 2^16-wide blocks, then the value."""
-    return [F.shiftright(v, 16), v]
-
-
-def double_levels(v: Column) -> list[Column]:
-    """Radix keys for non-negative doubles.
-
-    The binary exponent first, then 20 and 40 leading mantissa bits, then the
-    value.  Each key is non-decreasing in the value among rows that share the
-    previous keys, and each level splits a parent key into at most about a
-    million children.
-    """
-    e = F.when(v > 0, F.floor(F.log2(v))).otherwise(F.lit(-2000)).cast("long")
-    usable = (v > 0) & (e > -1000)
-    k2 = F.when(usable, F.floor(v * F.pow(F.lit(2.0), F.lit(20) - e))).otherwise(F.lit(0)).cast("long")
-    k3 = F.when(usable, F.floor(v * F.pow(F.lit(2.0), F.lit(40) - e))).otherwise(F.lit(0)).cast("long")
-    return [e, k2, k3, v]
-
-
-def nearest_rank_quantile(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    q: float,
-    kind: str = "long",
-) -> DataFrame:
+def nearest_rank_quantile(df: DataFrame, group_cols: Sequence[str], value_col: str, q: float) -> DataFrame:
     """Per group: ``n`` (non-null values) and the exact nearest-rank quantile.
 
-    ``kind`` is ``"long"`` for non-negative integers or ``"double"`` for
-    non-negative doubles.  Groups without a non-null value get no row.
-    Returns columns ``*group_cols, n, value``.  Every level rereads ``df``,
-    so pass a materialised table.
+    Groups without a non-null value get no row.  Returns columns
+    ``*group_cols, n, value``.  ``df`` is read twice, so pass a materialised
+    table.
     """
-    group_cols = list(group_cols)
-    values = df.select(*[F.col(c) for c in group_cols], F.col(value_col).alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    counts = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    target = materialize(counts.withColumn("_k", rank_index("n", q)))
-
-    levels = integer_levels(F.col("_v")) if kind == "long" else double_levels(F.col("_v"))
-    chosen_keys: list[DataFrame] = []
-    rank_in = target.select(*group_cols, "_k")
-    candidates = values
-    for depth, key in enumerate(levels):
-        keyed = candidates.withColumn("_key", key)
-        hist = (
-            keyed.groupBy(*group_cols, "_key")
-            .agg(F.count(F.lit(1)).alias("_cnt"))
-            .join(rank_in, group_cols)
-        )
-        running = F.sum("_cnt").over(
-            Window.partitionBy(*group_cols)
-            .orderBy("_key")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        hist = hist.withColumn("_cum", running)
-        # One row per group, checkpointed: the next level reads it twice.
-        chosen = materialize(
-            hist.where((F.col("_cum") - F.col("_cnt") <= F.col("_k")) & (F.col("_k") < F.col("_cum")))
-            .select(
-                *group_cols,
-                F.col("_key").alias(f"_key{depth}"),
-                (F.col("_k") - (F.col("_cum") - F.col("_cnt"))).alias("_k"),
-            )
-        )
-        chosen_keys.append(chosen)
-        rank_in = chosen.select(*group_cols, "_k")
-        if depth < len(levels) - 1:
-            candidates = (
-                keyed.join(chosen.select(*group_cols, f"_key{depth}"), group_cols)
-                .where(F.col("_key") == F.col(f"_key{depth}"))
-                .select(*group_cols, "_v")
-            )
-    last = chosen_keys[-1]
-    result = target.select(*group_cols, "n").join(
-        last.select(*group_cols, F.col(f"_key{len(levels) - 1}").alias("value")), group_cols
-    )
-    # One row per group: checkpointed so later plans read it instead of rerunning the selection.
-    return materialize(result)
+    keys = list(group_cols)
+    values = df.select(*keys, F.col(value_col).alias("_v")).where("_v is not null")
+    around = [min(max(q + side * 4 * SKETCH_ERROR, 0.0), 1.0) for side in (-1, 1)]
+    sketched = F.percentile_approx("_v", around, int(1 / SKETCH_ERROR))
+    counted = values.groupBy(*keys).agg(F.count("*").alias("n"), F.min("_v").alias("_least"), F.max("_v").alias("_most"), sketched.alias("_s"))
+    whole = F.col("n") <= SMALL_GROUP
+    low, high = F.when(whole, F.col("_least")).otherwise(F.col("_s")[0]), F.when(whole, F.col("_most")).otherwise(F.col("_s")[1])
+    found = _ranked(values, counted.select(*keys, "n", low.alias("_low"), high.alias("_high")), keys, q)
+    # The sketch's bound makes a miss all but impossible; such a group would be ranked whole.
+    missed = found.where("value is null").select(*keys)
+    if missed.isEmpty():
+        return found
+    again = counted.join(missed, keys, "left_semi").select(*keys, "n", F.col("_least").alias("_low"), F.col("_most").alias("_high"))
+    return materialize(found.where("value is not null").unionByName(_ranked(values, again, keys, q)))
+
+
+def _ranked(values: DataFrame, brackets: DataFrame, keys: list[str], q: float) -> DataFrame:
+    """Per group of ``brackets``: the value of the wanted rank, or null if it lies outside the bracket."""
+    side = F.when(F.col("_v") < F.col("_low"), -1).when(F.col("_v") > F.col("_high"), 1).otherwise(0)
+    sided = values.join(brackets, keys).select(*keys, "n", "_v", side.alias("_side"))
+    # All values on one side of the bracket count as one.
+    counts = sided.groupBy(*keys, "n", "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_place")).agg(F.count("*").alias("_count"))
+    in_order = Window.partitionBy(*keys).orderBy("_side", "_place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = counts.withColumn("_so_far", F.sum("_count").over(in_order))
+    wanted = (F.col("_so_far") > rank_index("n", q)) & (F.col("_so_far") - F.col("_count") <= rank_index("n", q))
+    # One row per group: kept, so later plans read it instead of ranking again.
+    return materialize(reached.groupBy(*keys, "n").agg(F.max(F.when(wanted, F.col("_place"))).alias("value")))
 
 
 def approx_quantiles(

@@ -12,7 +12,7 @@ from methylgrid.functions.running import running_count
 
 def coverage_cap(sites: DataFrame, q: float = COVERAGE_QUANTILE) -> DataFrame:
     """``sample_id, n_rows, cap``: the exact nearest-rank ``q`` quantile of site coverage."""
-    caps = nearest_rank_quantile(sites, ["sample_id"], "total_coverage", q, kind="long")
+    caps = nearest_rank_quantile(sites, ["sample_id"], "total_coverage", q)
     return caps.select("sample_id", F.col("n").alias("n_rows"), F.col("value").alias("cap"))
 
 

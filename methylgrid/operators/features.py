@@ -14,7 +14,7 @@ PREDICTORS = ["lg_b_dist", "lg_f_dist", "lg_b_meth", "lg_f_meth", "b_corr", "f_c
 
 def error_limit(loo: DataFrame, q: float = ERROR_QUANTILE) -> DataFrame:
     """``sample_id, n_errors, limit``: exact nearest-rank ``q`` quantile of leave-one-out errors."""
-    limits = nearest_rank_quantile(loo, ["sample_id"], "error", q, kind="double")
+    limits = nearest_rank_quantile(loo, ["sample_id"], "error", q)
     return limits.select("sample_id", F.col("n").alias("n_errors"), F.col("value").alias("limit"))
 
 

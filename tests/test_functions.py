@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from methylgrid.functions import quantiles
 from methylgrid.functions.bins import distance_bin, gap_range
 from methylgrid.functions.names import normalise_chromosome, sample_from_path
 from methylgrid.functions.ordered import with_previous_next
@@ -83,11 +84,33 @@ def test_double_quantiles_match_brute_force(spark):
     rows += [("a", 0.0), ("a", 0.0), ("b", 3.5)]
     df = spark.createDataFrame(rows, "g string, v double")
     for q in (0.01, 0.5, 0.99):
-        got = {r.g: r.value for r in nearest_rank_quantile(df, ["g"], "v", q, kind="double").collect()}
+        got = {r.g: r.value for r in nearest_rank_quantile(df, ["g"], "v", q).collect()}
         for g in ("a", "b"):
             assert got[g] == _nearest_rank([v for gg, v in rows if gg == g], q)
 
 
+def test_quantiles_of_large_groups_are_exact(spark, monkeypatch):
+    """A bracket around the rank, ties over it, and a bracket that misses all give the same values."""
+    rng = random.Random(2)
+    rows = [("a", rng.random()) for _ in range(30_000)] + [("b", float(rng.choice([1, 2, 2, 2, 9]))) for _ in range(25_000)]
+    df = spark.createDataFrame(rows + [("c", 4.0)], "g string, v double").cache()
+    ranked = quantiles._ranked
+    for q in (0.5, 0.999):
+        expected = {g: _nearest_rank([v for gg, v in rows + [("c", 4.0)] if gg == g], q) for g in "abc"}
+        for off in (0.0, -0.3, 0.3):
+            tried = []
+
+            def shifted(values, brackets, keys, q):
+                tried.append(1)
+                if len(tried) > 1:
+                    return ranked(values, brackets, keys, q)
+                return ranked(values, brackets.withColumns({c: F.col(c) + off for c in ("_low", "_high")}), keys, q)
+
+            monkeypatch.setattr(quantiles, "_ranked", shifted)
+            assert {r.g: r.value for r in nearest_rank_quantile(df, ["g"], "v", q).collect()} == expected
+            assert len(tried) == (2 if off else 1)
+
+
 def test_approx_quantiles_rank_error(spark):
     rng = random.Random(3)
     vals = [rng.randint(0, 1000) for _ in range(5000)]
