@@ -14,8 +14,8 @@ from methylgrid.llm.words import ALPHANUMERIC, RangeHash, Words, split_words
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
-# Benchmark text held by a task at once; a larger benchmark takes several passes.
-BLOCK_BYTES = 16 << 20
+# Benchmark text held by a task at once, in about ten times its size; a larger benchmark takes several passes.
+BLOCK_BYTES = 8 << 20
 
 _SIEVE_BITS = 20
 
@@ -32,9 +32,16 @@ class Probe(NamedTuple):
 
 
 class Block(NamedTuple):
+    """A benchmark block: its distinct windows are stretches of one text, with the items that hold them."""
+
     probes: list[Probe]
-    windows: list[tuple[bytes, ...]]  # the words of each distinct window
-    items: list[list[str]]  # ids of the items that hold each window
+    text: bytes  # all words, each followed by a space
+    begins: np.ndarray  # where each window begins in the text
+    ends: np.ndarray
+    lengths: np.ndarray  # words in each window
+    firsts: np.ndarray  # window i is held by the items holders[firsts[i]:firsts[i + 1]]
+    holders: np.ndarray
+    items: list[str]
 
 
 def _sieve(keys: np.ndarray) -> np.ndarray:
@@ -51,27 +58,6 @@ def _lookup(hashes: np.ndarray, keys: np.ndarray, sieve: np.ndarray) -> tuple[np
     return likely[found], index[found]
 
 
-def _item_windows(rows: list) -> dict[tuple[bytes, ...], set[str]]:
-    """Every distinct window with the items that hold it; a short item is one window."""
-    found: dict[tuple[bytes, ...], set[str]] = {}
-    for (item, _), words in zip(rows, split_words((text for _, text in rows), ALPHANUMERIC, lower=True)):
-        tokens = words[:]
-        for start in range(max(1, len(tokens) - WINDOW_WORDS + 1) if tokens else 0):
-            found.setdefault(tuple(tokens[start : start + WINDOW_WORDS]), set()).add(str(item))
-    return found
-
-
-def _window_shingles(windows: list[tuple[bytes, ...]]) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """By shingle width: hash, window and offset of every shingle of the windows."""
-    found: dict[int, list] = {}
-    texts = (b" ".join(window).decode("utf-8", "surrogatepass") for window in windows)
-    for number, words in enumerate(split_words(texts, ALPHANUMERIC)):
-        width = min(SHINGLE_WORDS, len(words.hashes))
-        hashes = RangeHash(words.hashes).rolling(width)
-        found.setdefault(width, []).append((hashes, np.full(len(hashes), number), np.arange(len(hashes))))
-    return {width: tuple(map(np.concatenate, zip(*parts))) for width, parts in found.items()}
-
-
 def _frequencies(docs: DataFrame, keys: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """How often each benchmark shingle occurs in all documents."""
     shared = docs.sparkSession.sparkContext.broadcast({width: (own, _sieve(own)) for width, own in keys.items()})
@@ -89,8 +75,10 @@ def _frequencies(docs: DataFrame, keys: dict[int, np.ndarray]) -> dict[int, np.n
             yield pa.RecordBatch.from_arrays(arrays, names=["width", "key", "times"])
 
     counts = {width: np.zeros(len(own), np.int64) for width, own in keys.items()}
-    for row in docs.mapInArrow(count, "width int, key long, times long").groupBy("width", "key").agg(F.sum("times")).collect():
-        counts[row[0]][row[1]] = row[2]
+    found = docs.mapInArrow(count, "width int, key long, times long").groupBy("width", "key").agg(F.sum("times").alias("times")).toArrow()
+    width, key, times = (found.column(name).to_numpy() for name in ("width", "key", "times"))
+    for size, total in counts.items():
+        total[key[width == size]] = times[width == size]
     return counts
 
 
@@ -100,20 +88,61 @@ def _index(docs: DataFrame, rows: list) -> Block:
     All of a window's words must be found, so one shingle is the whole
     necessary prefix of its shingles in order of rarity.
     """
-    held = _item_windows(rows)
-    windows = list(held)
-    shingles = _window_shingles(windows)
-    keys = {width: np.unique(hashes) for width, (hashes, _, _) in shingles.items()}
-    frequencies = _frequencies(docs, keys)
+    parts, codes, sizes = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    starts, lengths, owners, place = [], [], [], 0
+    for owner, words in enumerate(split_words((text for _, text in rows), ALPHANUMERIC, lower=True)):
+        count = len(words.hashes)
+        windows = min(count, max(1, count - WINDOW_WORDS + 1))
+        parts += words[:]
+        codes.append(words.hashes)
+        sizes.append(words.ends - words.starts)
+        starts.append(np.arange(place, place + windows))
+        lengths.append(np.full(windows, min(count, WINDOW_WORDS)))
+        owners.append(np.full(windows, owner))
+        place += count
+    offsets = np.concatenate(([0], np.cumsum(np.concatenate(sizes) + 1)))
+    start, length, owner = (np.concatenate([np.empty(0, np.int64), *part]) for part in (starts, lengths, owners))
+    hashes = RangeHash(np.concatenate(codes))
+    _, chosen, number = np.unique(hashes(start, start + length), return_index=True, return_inverse=True)
+    held = np.unique(number * max(1, len(rows)) + owner)
+    firsts = np.searchsorted(held, np.arange(len(chosen) + 1) * max(1, len(rows)))
+    start, length = start[chosen], length[chosen]
+    return Block(
+        _probes(docs, hashes, start, length),
+        b" ".join([*parts, b""]),
+        offsets[start],
+        offsets[start + length] - 1,
+        length,
+        firsts,
+        held % max(1, len(rows)),
+        [str(item) for item, _ in rows],
+    )
+
+
+def _probes(docs: DataFrame, hashes: RangeHash, start: np.ndarray, length: np.ndarray) -> list[Probe]:
+    """By shingle width: the windows filed under their rarest shingle, the first of equals."""
+    widths = np.minimum(length, SHINGLE_WORDS)
+    shingles, keys = {}, {}
+    for width in np.unique(widths).tolist():
+        shingles[width] = hashes.rolling(width)
+        used = np.zeros(len(shingles[width]), bool)
+        for offset in range(WINDOW_WORDS):
+            used[start[(widths == width) & (offset <= length - width)] + offset] = True
+        keys[width] = np.unique(shingles[width][used])
     probes = []
-    for width, (hashes, window, offset) in shingles.items():
-        times = frequencies[width][np.searchsorted(keys[width], hashes)]
-        order = np.lexsort((hashes, times, window))
-        rarest = order[np.concatenate(([True], window[order][1:] != window[order][:-1]))]
-        rarest = rarest[np.argsort(hashes[rarest], kind="stable")]
-        chosen, firsts = np.unique(hashes[rarest], return_index=True)
-        probes.append(Probe(width, chosen, _sieve(chosen), np.append(firsts, len(rarest)), offset[rarest], window[rarest]))
-    return Block(probes, windows, [sorted(held[window]) for window in windows])
+    for width, times in _frequencies(docs, keys).items():
+        windows = np.flatnonzero(widths == width)
+        rarest, best = np.zeros(len(windows), np.int64), np.full(len(windows), np.iinfo(np.int64).max)
+        for offset in range(WINDOW_WORDS):
+            fits = np.flatnonzero(offset <= length[windows] - width)
+            seen = times[np.searchsorted(keys[width], shingles[width][start[windows[fits]] + offset])]
+            better = seen < best[fits]
+            rarest[fits[better]], best[fits[better]] = offset, seen[better]
+        filed = shingles[width][start[windows] + rarest]
+        order = np.argsort(filed, kind="stable")
+        chosen, firsts = np.unique(filed[order], return_index=True)
+        probes.append(Probe(width, chosen, _sieve(chosen), np.append(firsts, len(order)), rarest[order], windows[order]))
+    return probes
 
 
 def _occurrences(words: Words, block: Block) -> Iterator[tuple[int, int]]:
@@ -123,10 +152,10 @@ def _occurrences(words: Words, block: Block) -> Iterator[tuple[int, int]]:
         for position, key in zip(*map(np.ndarray.tolist, _lookup(hashes.rolling(probe.width), probe.keys, probe.sieve))):
             for place in range(probe.firsts[key], probe.firsts[key + 1]):
                 number = int(probe.windows[place])
-                start = position - int(probe.offsets[place])
-                window = block.windows[number]
-                if 0 <= start <= len(words.hashes) - len(window) and tuple(words[start : start + len(window)]) == window:
-                    yield start, number
+                start, length = position - int(probe.offsets[place]), int(block.lengths[number])
+                if 0 <= start <= len(words.hashes) - length:
+                    if b" ".join(words[start : start + length]) == block.text[block.begins[number] : block.ends[number]]:
+                        yield start, number
 
 
 def _hits(docs: DataFrame, block: Block) -> DataFrame:
@@ -140,8 +169,8 @@ def _hits(docs: DataFrame, block: Block) -> DataFrame:
             for words in split_words(batch.column(1).to_pylist(), ALPHANUMERIC, lower=True):
                 hit, found = set(), set()
                 for start, number in _occurrences(words, block):
-                    hit.update(range(start, start + len(block.windows[number])))
-                    found.update(block.items[number])
+                    hit.update(range(start, start + int(block.lengths[number])))
+                    found.update(block.items[i] for i in block.holders[block.firsts[number] : block.firsts[number + 1]])
                 counts.append(len(words.hashes))
                 covered.append(sorted(hit))
                 items.append(sorted(found))
