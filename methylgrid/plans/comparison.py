@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from methylgrid import config
 from methylgrid.functions.significance import adjust_p_values, welch_p_value
+from methylgrid.operators.interpolate import IMPUTED
 from methylgrid.plans.cohort import Cohort
 from methylgrid.sources.landing import sample_from_path
 
@@ -51,6 +52,30 @@ def differential_methylation(
     return adjust_p_values(tested)
 
 
+def clock_scores(run: Cohort, clock: DataFrame, intercept: float) -> DataFrame:
+    """Score every sample of a run on a methylation clock: a weighted sum over fixed sites.
+
+    ``clock`` holds one row ``chr, start, weight, reference`` per site.  The
+    reference value stands in where a sample has no value after interpolation.
+    Returns ``sample_id, score, n_observed, n_imputed, n_reference``, samples
+    without any observation included.
+
+    Starting from the score of a sample that has reference values alone, only
+    the values that a sample does have are joined and summed.
+    """
+    n_sites, base = clock.agg(F.count("*"), F.coalesce(F.sum(F.col("weight") * F.col("reference") / 100), F.lit(0.0))).first()
+    valued = run.fast_result().where("avg is not null").join(clock, ["chr", "start"])
+    imputed = F.col("sample") == IMPUTED
+    sums = valued.groupBy("sample_id").agg(
+        F.sum(F.col("weight") * (F.col("avg") - F.col("reference")) / 100).alias("change"),
+        F.count_if(~imputed).alias("n_observed"),
+        F.count_if(imputed).alias("n_imputed"),
+    )
+    found = run.samples.join(sums, "sample_id", "left").fillna(0)
+    score = (F.col("change") + intercept + base).alias("score")
+    return found.select("sample_id", score, "n_observed", "n_imputed", (F.lit(n_sites) - F.col("n_observed") - F.col("n_imputed")).alias("n_reference"))
+
+
 def principal_components(values: DataFrame, count: int = 5) -> DataFrame:
     """Scores of samples on the leading principal components of their values.
 

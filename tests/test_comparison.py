@@ -9,6 +9,7 @@ import pytest
 
 from methylgrid.functions import significance
 from methylgrid.plans import comparison, impute
+from methylgrid.plans.cohort import Cohort
 
 
 def test_t_probability_matches_closed_forms():
@@ -83,3 +84,23 @@ def test_components_match_a_singular_value_decomposition(spark):
 def test_equal_samples_have_no_components(spark):
     rows = [(f"s{i}", "1", j, j / 3) for i in range(3) for j in range(5)]
     assert comparison.principal_components(spark.createDataFrame(rows, "sample_id string, chr string, start int, avg double")).count() == 0
+
+
+def test_clock_scores_match_a_plain_sum(spark, small_tables):
+    """Observed, filled and reference values each count once per site; a sample without calls has references alone."""
+    run = Cohort.from_tables(spark, small_tables)
+    grid = run.grid.orderBy("chr", "start").toPandas()
+    # Made-up clock over every third site.
+    sites = [(row.chr, row.start, (i % 7 - 3) / 10, float(i % 101)) for i, row in enumerate(grid.itertuples()) if i % 3 == 0]
+    run.samples = run.samples.union(spark.createDataFrame([("no calls",)], "sample_id string"))
+    clock = spark.createDataFrame(sites, "chr string, start int, weight double, reference double")
+    found = {row.sample_id: row for row in comparison.clock_scores(run, clock, 20.0).collect()}
+    values = {(row.sample_id, row.chr, row.start): (row.avg, row.sample) for row in run.fast_result().where("avg is not null").collect()}
+    assert len(found) > 2 and found["no calls"].n_reference == len(sites)
+    for sample, row in found.items():
+        held = [values.get((sample, chrom, start)) for chrom, start, *_ in sites]
+        score = 20 + sum(weight * (reference if value is None else value[0]) / 100 for value, (*_, weight, reference) in zip(held, sites))
+        filled = sum(value is not None and value[1] == "imputed" for value in held)
+        assert row.score == pytest.approx(score)
+        assert (row.n_imputed, row.n_reference) == (filled, held.count(None))
+        assert row.n_observed + row.n_imputed + row.n_reference == len(sites)
