@@ -16,7 +16,12 @@ from methylgrid.llm.words import RangeHash, Words, mix, sliding_min, split_words
 # Words in the short runs that stand for the windows holding them.
 ANCHOR_WORDS = 6
 
-_RUNS = "doc_id long, code long, start int, anchor long, context long, known int, size int, periodic int"
+# One text in so many shows which anchors are common: those seen so often there, and no more than so many of them.
+SAMPLED_TEXTS = 64
+COMMON = 8
+MOST_COMMON = 100_000
+
+_RUNS = "doc_id long, code long, start int, anchor long, context long, known int, size int, unsettled int"
 _WINDOWS = "doc_id long, code long, start int, anchor long, window long, known int"
 
 # Stands for a null id, which comes before all others.
@@ -63,13 +68,43 @@ def _settle(parts: list[list[np.ndarray]], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=[name for name, _ in fields])
 
 
+def _run_starts(anchors: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+
+
+def common_anchors(docs: DataFrame, window: int) -> np.ndarray:
+    """Anchors of very many runs, sorted, as a phrase has that most texts contain.
+
+    They are estimated from a sample of the texts.  Which ones are found
+    decides only where runs are compared, never the result.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.empty(0, np.uint64)]
+            for words in split_words(batch.column(0).to_pylist()):
+                if len(words.hashes) >= window:
+                    anchors = _anchors(words, RangeHash(words.hashes), window)
+                    found.append(anchors[_run_starts(anchors)])
+            yield pa.RecordBatch.from_pydict({"anchor": np.concatenate(found).view(np.int64)})
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "code"), F.lit(SAMPLED_TEXTS)) == 0).select("text")
+    counts = sample.mapInArrow(run, "anchor long").groupBy("anchor").count().where(F.col("count") >= COMMON)
+    rows = counts.orderBy(F.desc("count"), "anchor").limit(MOST_COMMON).collect()
+    return np.sort(np.array([row["anchor"] for row in rows], np.int64).view(np.uint64))
+
+
 def _runs(docs: DataFrame, window: int) -> DataFrame:
     """Cut each text's windows into runs that share an anchor.
 
     ``context`` is the hash of all words that a run's windows cover, so two
-    runs with equal anchor and context hold the same windows.  ``periodic`` is
-    1 where a run repeats a window of its own.
+    runs with equal anchor and context hold the same windows.  ``unsettled`` is
+    1 where windows must be compared one by one even if no other context is
+    found: where a run repeats a window of its own, and for common anchors.
+    Runs of a common anchor meet only those of the same context here, so that
+    no task receives all of them.
     """
+    common = docs.sparkSession.sparkContext.broadcast(common_anchors(docs, window))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,12 +115,13 @@ def _runs(docs: DataFrame, window: int) -> DataFrame:
                     continue
                 hashes = RangeHash(words.hashes)
                 anchors = _anchors(words, hashes, window)
-                opens = np.concatenate(([True], anchors[1:] != anchors[:-1]))
-                starts = np.flatnonzero(opens)
-                ends = np.append(starts[1:], len(anchors))
-                context = hashes(starts, ends + (window - 1))
-                periodic = _periodic(hashes.rolling(window), np.cumsum(opens) - 1, len(starts))
-                found = (np.full(len(starts), doc), np.full(len(starts), code), starts, anchors[starts], context, ends - starts, periodic)
+                starts = _run_starts(anchors)
+                sizes = np.diff(starts, append=len(anchors))
+                context = hashes(starts, starts + sizes + (window - 1))
+                periodic = _periodic(hashes.rolling(window), np.repeat(np.arange(len(starts)), sizes), len(starts))
+                is_common = np.isin(anchors[starts], common.value)
+                anchor = np.where(is_common, mix(anchors[starts] ^ mix(context)), anchors[starts])
+                found = (np.full(len(starts), doc), np.full(len(starts), code), starts, anchor, context, sizes, periodic | is_common)
                 for column, values in zip(columns, found):
                     column.append(values)
             yield _settle(columns, _RUNS)
@@ -120,8 +156,10 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     same document; rows equal in id and text are the same document.  Equal windows have equal anchors, so only runs whose anchor
     occurs more than once matter.  Where a run's whole context occurred
     before, all its windows did.  Windows are compared one by one only in the
-    first run of each context, and only if its anchor has several contexts or
-    the run is periodic: that is, at the edges of shared passages.
+    first run of each context, and only if its anchor has several contexts, is
+    a common one or the run is periodic: that is, at the edges of shared
+    passages.  There the window itself is part of the key, so a phrase that
+    most documents contain in different surroundings spreads over all tasks.
     """
     in_context = Window.partitionBy("anchor").orderBy("context", "doc_id", "code", "start")
     contexts = Window.partitionBy("anchor").orderBy("context")
@@ -132,7 +170,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         "start",
         "size",
         ((F.col("known") == 1) | (F.rank().over(in_context) > F.rank().over(contexts))).alias("known"),
-        ((F.first("context").over(whole) != F.last("context").over(whole)) | (F.col("periodic") == 1)).alias("open"),
+        ((F.first("context").over(whole) != F.last("context").over(whole)) | (F.col("unsettled") == 1)).alias("open"),
     )
     runs = materialize(judged.where("known or open").select("doc_id", "code", "start", "size", "known"))
     open_runs = runs.where("not known").groupBy("doc_id", "code").agg(F.collect_set(F.struct("start", "size")).alias("runs"))

@@ -34,7 +34,10 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
 
 
-def test_repeats_match_a_plain_scan(docs):
+@pytest.mark.parametrize("sampled", [1, 64])
+def test_repeats_match_a_plain_scan(docs, monkeypatch, sampled):
+    """With every text sampled, some anchors are common and take the other way."""
+    monkeypatch.setattr(repeats, "SAMPLED_TEXTS", sampled)
     expected, seen = {}, set()
     for row in sorted(docs.collect()):
         words = (row.text or "").encode().split()
@@ -50,6 +53,18 @@ def test_repeats_match_a_plain_scan(docs):
     assert sum(removed for _, removed, _ in found.values()) > 500
 
 
+def test_a_phrase_in_all_documents_is_spread(spark, monkeypatch):
+    """No anchor gets more than a small share of the runs, and nothing is cut."""
+    monkeypatch.setattr(repeats, "SAMPLED_TEXTS", 4)
+    phrase = " ".join(f"p{i}" for i in range(12))
+    rows = [(i, i, " ".join([*(f"a{i}x{j}" for j in range(15)), phrase, *(f"b{i}x{j}" for j in range(15))])) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, code long, text string").repartition(3)
+    assert len(repeats.common_anchors(docs, 20)) > 0
+    largest = repeats._runs(docs, 20).groupBy("anchor").count().agg(F.max("count")).first()[0]
+    assert largest < 40
+    assert repeats.repeated_windows(docs, 20).count() == 0
+
+
 def test_near_duplicates_match_all_pairs(docs):
     def plain(text):
         words = (text or "").encode().lower().split()
