@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from methylgrid.llm.words import Words, split_words
+from methylgrid.llm.words import Words, mix, split_words
 
 # Labelled documents that vote at most; the bound keeps the broadcast table small.
 SAMPLE = 4000
@@ -21,13 +21,18 @@ SHARPNESS = 8
 # Documents turned into dense rows at once.
 BLOCK = 512
 
-# Kinds of characters; the terms of a text are its runs of three kinds, which show how it is written:
+# Kinds of characters; the first terms of a text are its runs of three kinds, which show how it is written:
 # capitals, digits, separators, markup and symbol noise against running prose.  Everything else is a letter.
 KINDS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " ", "\n\r\t", ".", ",", "!?", ";:", "'\"`", "-_/\\", "()[]{}<>", "|", "%$&", "#*@", "+=~^"]
 _KIND_OF = bytes(next((i for i, kind in enumerate(KINDS, 1) if chr(byte) in kind), 0) for byte in range(256))
 _RUNS = (len(KINDS) + 1) ** 3
 # Two more terms: words said twice in a row, and words said before.
-TERMS = _RUNS + 2
+_LAYOUT = _RUNS + 2
+# The last terms are words and pairs of neighbouring words, by hash, which show what is said and in what order.
+WORD_TERMS = 4096
+TERMS = _LAYOUT + WORD_TERMS
+# How much words count in a similarity, against how the text is written.
+WORD_WEIGHT = 0.7
 
 
 class Model(NamedTuple):
@@ -46,11 +51,23 @@ def term_shares(words: Words) -> np.ndarray:
         runs = (kinds[:-2] * size + kinds[1:-1]) * size + kinds[2:]
         shares[:_RUNS] = np.bincount(runs, minlength=_RUNS) / len(runs)
     if len(words.hashes):
-        shares[-2] = (words.hashes[1:] == words.hashes[:-1]).sum() / len(words.hashes)
-        shares[-1] = 1 - len(np.unique(words.hashes)) / len(words.hashes)
+        shares[_RUNS] = (words.hashes[1:] == words.hashes[:-1]).sum() / len(words.hashes)
+        shares[_RUNS + 1] = 1 - len(np.unique(words.hashes)) / len(words.hashes)
+        pairs = mix(mix(words.hashes[:-1]) + words.hashes[1:])
+        said = np.concatenate((words.hashes, pairs)) % np.uint64(WORD_TERMS)
+        shares[_LAYOUT:] = np.bincount(said.astype(np.int64), minlength=WORD_TERMS) / len(said)
     return shares
 
 
+def weighted(shares: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Rows of term shares as vectors to compare, in which layout and words have a fixed part each."""
+    rows = np.sqrt(shares)
+    rows *= weights
+    for part, weight in ((rows[:, :_LAYOUT], 1), (rows[:, _LAYOUT:], WORD_WEIGHT)):
+        part *= weight / np.maximum(np.sqrt(np.einsum("ij,ij->i", part, part)), 1e-9)[:, None]
+    return rows
+
+
 def _document_counts(docs: DataFrame) -> tuple[int, np.ndarray]:
     """The number of documents, and in how many of them each term occurs."""
 
@@ -97,16 +114,16 @@ def fit(docs: DataFrame, labelled: DataFrame) -> Model:
             for words in split_words(batch.column(2).to_pylist()):
                 shares = term_shares(words)
                 terms = np.flatnonzero(shares)
-                rows.append({"terms": terms.astype(np.int32), "shares": shares[terms]})
-            arrays = [pa.array([row[name] for row in rows], pa.list_(kind)) for name, kind in (("terms", pa.int32()), ("shares", pa.float32()))]
+                rows.append((terms.astype(np.int32).tobytes(), shares[terms].tobytes()))
+            arrays = [pa.array([row[place] for row in rows], pa.binary()) for place in range(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *arrays], names=["doc_id", "label", "terms", "shares"])
 
     texts = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", F.col("label").cast("int"), "text")
-    rows = sorted(texts.mapInArrow(read, "doc_id long, label int, terms array<int>, shares array<float>").collect())
+    rows = sorted(texts.mapInArrow(read, "doc_id long, label int, terms binary, shares binary").collect())
     table = np.zeros((len(rows), TERMS), np.float32)
     for number, row in enumerate(rows):
-        table[number, row["terms"]] = row["shares"]
-    table = _unit(np.sqrt(table) * weights)
+        table[number, np.frombuffer(row["terms"], np.int32)] = np.frombuffer(row["shares"], np.float32)
+    table = weighted(table, weights)
     axes = _main_axes(table, min(DIMENSIONS, len(rows))) if rows else np.zeros((TERMS, 1), np.float32)
     return Model(weights, axes, _unit(table @ axes), np.array([row["label"] for row in rows], np.float32))
 
@@ -115,7 +132,7 @@ def votes(model: Model, shares: np.ndarray) -> np.ndarray:
     """Share of the nearest voters with label 1, each weighted by its cosine similarity."""
     if not len(model.labels):
         return np.full(len(shares), 0.5)
-    cosines = _unit((np.sqrt(shares) * model.weights) @ model.axes) @ model.voters.T
+    cosines = _unit(weighted(shares, model.weights) @ model.axes) @ model.voters.T
     count = min(VOTERS, len(model.labels))
     nearest = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
     weight = np.maximum(np.take_along_axis(cosines, nearest, 1), 0).astype(float) ** SHARPNESS

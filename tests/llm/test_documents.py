@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -133,6 +134,50 @@ def test_quality_of_unseen_documents(spark, small_tables):
     assert total > 5 and right / total >= 0.9
 
 
+def _sentence(source: random.Random) -> list[str]:
+    """Made-up prose with an order of words."""
+    adjective, noun = ["small", "green", "quiet", "heavy", "early"], ["house", "river", "farmer", "garden", "letter", "winter"]
+    thing = lambda: [source.choice(["the", "this", "every"]), source.choice(adjective), source.choice(noun)]
+    return [*thing(), source.choice(["sees", "holds", "leaves", "follows"]), *thing(), *source.choice([[], ["with", *thing()]])]
+
+
+def test_quality_sees_wording(spark):
+    """Made-up keyword spam and shuffled prose are written like good texts, and only their words tell them apart."""
+    source = random.Random(2)
+    keywords = ["cheap", "pills", "casino", "bonus", "loans", "credit", "offer", "shipping", "poker", "winner", "deal", "price"]
+    rows = []
+    for number in range(900):
+        sentences = [_sentence(source) for _ in range(source.randrange(6, 15))]
+        if number % 3 == 1:
+            sentences = [source.choices(keywords, k=len(sentence)) for sentence in sentences]
+        elif number % 3 == 2:
+            said = [word for sentence in sentences for word in sentence]
+            source.shuffle(said)
+            sentences = [[said.pop() for _ in sentence] for sentence in sentences]
+        rows.append((number, " ".join(" ".join(words).capitalize() + "." for words in sentences), int(number % 3 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    known = docs.where("doc_id < 600").select("doc_id", "label")
+    scores = {row.doc_id: row.score for row in quality.score_quality(docs, known).collect()}
+    for kind in range(3):
+        held_out = [scores[number] >= 0.5 for number in range(600 + kind, 900, 3)]
+        assert held_out.count(kind == 0) >= 0.9 * len(held_out)
+
+
+def test_votes_match_a_plain_search():
+    source = np.random.default_rng(4)
+    shares = source.random((60, quality.TERMS), np.float32) ** 8
+    weights = source.random(quality.TERMS, np.float32)
+    axes = source.normal(size=(quality.TERMS, 5)).astype(np.float32)
+    unit = lambda row: row / np.linalg.norm(row)
+    placed = [unit(row @ axes) for row in quality.weighted(shares, weights)]
+    labels = source.integers(0, 2, 40).astype(np.float32)
+    found = quality.votes(quality.Model(weights, axes, np.stack(placed[:40]), labels), shares)
+    for row, score in zip(placed, found):
+        nearest = sorted(((float(row @ voter), label) for voter, label in zip(placed[:40], labels)), reverse=True)[: quality.VOTERS]
+        total = sum(max(cosine, 0) ** quality.SHARPNESS for cosine, _ in nearest)
+        assert score == pytest.approx(sum(max(cosine, 0) ** quality.SHARPNESS * label for cosine, label in nearest) / total, abs=1e-4)
+
+
 def test_quality_without_texts_or_labels(spark, docs):
     labels = spark.createDataFrame([(1, 1), (4, None)], "doc_id long, label int")
     assert {row.score for row in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
