@@ -76,22 +76,19 @@ class LandedTable:
         self.spark = spark
         self.path = path
 
-    def add_batch(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Store a batch's rows (replacing a replay of the same batch); return its buckets."""
+    def add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, replacing a replay of the same batch."""
         rows = batch.withColumn("_bucket", _bucket()).withColumn("_batch", F.lit(batch_id).cast("long"))
-        rows = rows.persist()
-        buckets = [r._bucket for r in rows.select("_bucket").distinct().collect()]
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_bucket", "_batch")
             .parquet(self.path)
         )
-        rows.unpersist()
-        return buckets
 
-    def rows_of(self, buckets: list[int], touched: DataFrame) -> DataFrame:
+    def rows_of(self, touched: DataFrame) -> DataFrame:
         """Every stored row of the touched paths, read from their buckets only."""
+        buckets = [bucket for (bucket,) in touched.select(_bucket()).distinct().collect()]
         stored = self.spark.read.parquet(self.path).where(F.col("_bucket").isin(buckets))
         return stored.join(touched, "file_path", "left_semi").select(*landing.LINE_COLUMNS)
 
@@ -119,24 +116,29 @@ def ingest_stream(
     folder: str,
     folder_name: str = config.CALL_FOLDER,
     max_files_per_trigger: int | None = None,
-    on_samples: Callable[[DataFrame], None] | None = None,
+    on_samples: Callable[[DataFrame, DataFrame, DataFrame], None] | None = None,
 ) -> None:
-    """Keep ``calls`` and ``quarantine`` tables under ``folder`` equal to the latest deliveries."""
+    """Keep ``calls`` and ``quarantine`` tables under ``folder`` equal to the latest deliveries.
+
+    ``on_samples`` gets the landed lines of a batch's files, the same lines
+    parsed, and the files' samples.
+    """
     landed = LandedTable(spark, f"{folder}/landed")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         calls_only = landing.call_file_lines(batch, folder_name)
-        buckets = landed.add_batch(calls_only, batch_id)
-        if not buckets:
+        touched = landing.call_paths(batch, folder_name)
+        if touched.isEmpty():
             return
-        touched = calls_only.select("file_path").distinct()
-        lines = landed.rows_of(buckets, touched).persist()
+        landed.add_batch(calls_only, batch_id)
+        lines = landed.rows_of(touched)
         samples = landing.sample_ids(touched, folder_name)
-        tables.replace_samples(landing.parse_calls(lines, folder_name), f"{folder}/calls", samples)
-        tables.replace_samples(landing.quarantine_bad_lines(lines, folder_name), f"{folder}/quarantine", samples)
+        # The text is read and parsed once for all tables.
+        parsed = landing.stage_parsed(landing.parsed_lines(lines, folder_name), config.fresh_path(spark, "parsed-lines"))
+        tables.replace_samples(landing.calls_of(parsed).select(*landing.CALL_COLUMNS), f"{folder}/calls", samples)
+        tables.replace_samples(landing.rejects_of(parsed), f"{folder}/quarantine", samples)
         if on_samples is not None:
-            on_samples(lines)
-        lines.unpersist()
+            on_samples(lines, parsed, samples)
 
     _run_stream(spark, source, folder, handle, max_files_per_trigger)
 
@@ -168,11 +170,11 @@ def stream_delivery_qc(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         calls_only = landing.call_file_lines(batch)
-        buckets = landed.add_batch(calls_only, batch_id)
-        if not buckets:
+        touched = landing.call_paths(batch)
+        if touched.isEmpty():
             return
-        touched = calls_only.select("file_path").distinct()
-        qc = delivery_qc(landed.rows_of(buckets, touched))
+        landed.add_batch(calls_only, batch_id)
+        qc = delivery_qc(landed.rows_of(touched))
         tables.replace_samples(qc, f"{folder}/qc", touched, "file_path")
 
     _run_stream(spark, source, folder, handle, max_files_per_trigger)
@@ -187,8 +189,9 @@ def stream_impute_on_arrival(
     folder = config.source_folder(spark, "stream-impute", source)
     catalogue = cat.read_catalogue(spark, table_path(tables_dir, "cpg_catalogue"))
 
-    def refresh(lines: DataFrame) -> None:
+    def refresh(lines: DataFrame, parsed: DataFrame, samples: DataFrame) -> None:
         run = Cohort(spark, lines, catalogue)
+        run.parsed, run.samples = parsed, samples
         tables.replace_samples(run.fast_result(), f"{folder}/results", run.samples)
 
     ingest_stream(spark, source, folder, max_files_per_trigger=max_files_per_trigger, on_samples=refresh)
