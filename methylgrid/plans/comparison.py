@@ -13,7 +13,7 @@ from methylgrid import config
 from methylgrid.functions.significance import adjust_p_values, welch_p_value
 from methylgrid.operators.interpolate import IMPUTED
 from methylgrid.plans.cohort import Cohort
-from methylgrid.sources.landing import sample_from_path
+from methylgrid.sources.landing import call_paths, sample_from_path
 
 # Values of a group that lie closer together than this count as equal.
 SAME_VALUE = 1e-6
@@ -34,7 +34,7 @@ def differential_methylation(
     in_a = F.lit(False)
     for text in group_a:
         in_a = in_a | F.col("file_path").contains(text)
-    groups = run.lines.groupBy(sample_from_path("file_path").alias("sample_id")).agg(F.max(in_a).alias("in_a"))
+    groups = call_paths(run.lines, run.settings.folder).groupBy(sample_from_path("file_path").alias("sample_id")).agg(F.max(in_a).alias("in_a"))
     valued = run.fast_result().where(F.col("avg").isNotNull()).join(groups, "sample_id")
     statistics = []
     for name, member in (("a", F.col("in_a")), ("b", ~F.col("in_a"))):
