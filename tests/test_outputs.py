@@ -40,6 +40,21 @@ def test_result_files_round_trip(spark, small_tables, scratch_dir):
         assert (back.strand.fillna("") == want.strand.fillna("")).all()
 
 
+def test_ordered_text_joins_lines_before_they_reach_the_writer(spark, scratch_dir):
+    block = 1 << sinks.TEXT_BLOCK_BITS
+    places = [None, 0, 1, block - 1, block, 3 * block + 7]
+    rows = [(name, group, place, f"{group} {place}") for name in ("a b", "c") for group in ("1", "10", "2") for place in places]
+    random.Random(5).shuffle(rows)
+    lines = spark.createDataFrame(rows, "name string, part string, place long, line string").repartition(3)
+    out = os.path.join(scratch_dir, "text")
+    sinks.write_ordered_text(lines, out, "name", ["part", "place"])
+    for name in ("a b", "c"):
+        folder = os.path.join(out, f"name={name}")
+        (part,) = [n for n in os.listdir(folder) if n.startswith("part-")]
+        with open(os.path.join(folder, part)) as fh:
+            assert fh.read().splitlines() == [f"{group} {place}" for group in ("1", "10", "2") for place in places]
+
+
 def _split_lines(spark, tables: str, folder: str, parts: int) -> None:
     """Write the landed lines as several files in shuffled order, with some rows repeated."""
     pdf = spark.read.parquet(f"{tables}/bed_lines.parquet").toPandas()
